@@ -86,8 +86,25 @@ def _alert(
 # --------------------------------------------------------------------------
 
 
-def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """One row holding every figure the rules read."""
+# Which parts of the summary each rule reads.
+RULE_PARTS = {
+    "overdue": ("totals",),
+    "upcoming": ("totals",),
+    "missing_receipts": ("totals",),
+    "approval_backlog": ("totals", "approvers"),
+    "budget_pace": ("pace",),
+    "chronic_late": ("chronic",),
+    "concentration": ("top_vendor",),
+    "diversity_strength": ("totals",),
+    "diversity_gap": ("totals",),
+}
+
+
+def alert_summary(
+    ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, rules: tuple[str, ...] = RULES
+) -> DataFrame:
+    """One row holding every figure the given rules read."""
+    parts = {p for r in rules for p in RULE_PARTS[r]}
     as_of = as_of_value(ledger)
     pending = F.col("payment_status") == "Pending"
     overdue = pending & (F.col("due_date") < as_of)
@@ -104,50 +121,58 @@ def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Dat
         return total(F.when(cond, amt))
 
     def when_count(cond: Column) -> Column:
-        return F.count_if(F.coalesce(cond, F.lit(False)))
-
-    marked = ledger.select(
-        "src_file",
-        "line_no",
-        "amount_spent",
-        "vendor_name",
-        "ownership",
-        "local_vendor",
-        "payment_status",
-        "categorization_status",
-        F.coalesce(overdue, F.lit(False)).alias("_overdue"),
-        F.coalesce(upcoming, F.lit(False)).alias("_upcoming"),
-        F.coalesce(missing, F.lit(False)).alias("_missing"),
-        F.coalesce(waiting, F.lit(False)).alias("_waiting"),
-        F.when(F.coalesce(upcoming, F.lit(False)), F.col("vendor_name")).alias("_up_name"),
-    )
-    diverse_amt = F.sum(F.when(is_diverse(), F.coalesce(amt, F.lit(0))).otherwise(0))
-    vendor_amt = F.sum(F.when(is_vendor(), F.coalesce(amt, F.lit(0))).otherwise(0))
-    summary = marked.agg(
-        when_count(F.col("_overdue")).alias("overdue_n"),
-        when_sum(F.col("_overdue")).alias("overdue_amt"),
-        when_count(F.col("_upcoming")).alias("upcoming_n"),
-        when_sum(F.col("_upcoming")).alias("upcoming_amt"),
-        F.expr("listagg(_up_name, ', ') WITHIN GROUP (ORDER BY src_file, line_no)").alias(
-            "upcoming_names"
-        ),
-        when_count(F.col("_missing")).alias("missing_n"),
-        when_sum(F.col("_missing")).alias("missing_amt"),
-        when_count(F.col("_waiting")).alias("waiting_n"),
-        when_sum(F.col("_waiting")).alias("waiting_amt"),
-        (
-            F.try_divide(diverse_amt.cast("double"), F.nullif(vendor_amt.cast("double"), F.lit(0.0)))
-            * 100.0
-        ).alias("diverse_pct"),
-        local_pct_expr().alias("local_pct"),
-    )
-    return summary.select(
-        "*",
-        first_seen_approvers(ledger).alias("approvers"),
-        _pace_value(ledger).alias("pace"),
-        _chronic_value(ledger, th).alias("chronic"),
-        _top_vendor_value(ledger).alias("top_vendor"),
-    )
+        return F.count_if(cond)
+
+    if "totals" in parts:
+        marked = ledger.select(
+            "src_file",
+            "line_no",
+            "amount_spent",
+            "vendor_name",
+            "ownership",
+            "local_vendor",
+            "payment_status",
+            "categorization_status",
+            F.coalesce(overdue, F.lit(False)).alias("_overdue"),
+            F.coalesce(upcoming, F.lit(False)).alias("_upcoming"),
+            F.coalesce(missing, F.lit(False)).alias("_missing"),
+            F.coalesce(waiting, F.lit(False)).alias("_waiting"),
+            F.when(F.coalesce(upcoming, F.lit(False)), F.col("vendor_name")).alias("_up_name"),
+        )
+        diverse_amt = F.sum(F.when(is_diverse(), F.coalesce(amt, F.lit(0))).otherwise(0))
+        vendor_amt = F.sum(F.when(is_vendor(), F.coalesce(amt, F.lit(0))).otherwise(0))
+        summary = marked.agg(
+            when_count(F.col("_overdue")).alias("overdue_n"),
+            when_sum(F.col("_overdue")).alias("overdue_amt"),
+            when_count(F.col("_upcoming")).alias("upcoming_n"),
+            when_sum(F.col("_upcoming")).alias("upcoming_amt"),
+            F.expr("listagg(_up_name, ', ') WITHIN GROUP (ORDER BY src_file, line_no)").alias(
+                "upcoming_names"
+            ),
+            when_count(F.col("_missing")).alias("missing_n"),
+            when_sum(F.col("_missing")).alias("missing_amt"),
+            when_count(F.col("_waiting")).alias("waiting_n"),
+            when_sum(F.col("_waiting")).alias("waiting_amt"),
+            (
+                F.try_divide(
+                    diverse_amt.cast("double"), F.nullif(vendor_amt.cast("double"), F.lit(0.0))
+                )
+                * 100.0
+            ).alias("diverse_pct"),
+            local_pct_expr().alias("local_pct"),
+        )
+    else:
+        summary = ledger.sparkSession.range(1).select()
+    extra = []
+    if "approvers" in parts:
+        extra.append(first_seen_approvers(ledger).alias("approvers"))
+    if "pace" in parts:
+        extra.append(_pace_value(ledger).alias("pace"))
+    if "chronic" in parts:
+        extra.append(_chronic_value(ledger, th).alias("chronic"))
+    if "top_vendor" in parts:
+        extra.append(_top_vendor_value(ledger).alias("top_vendor"))
+    return summary.select("*", *extra)
 
 
 def first_seen_approvers(ledger: DataFrame) -> Column:
@@ -438,7 +463,7 @@ def evaluate_rule(
     ledger: DataFrame, rule_id: str, th: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Zero or one alert row for one rule."""
-    return _expand(alert_summary(ledger, th), (rule_id,), th)
+    return _expand(alert_summary(ledger, th, (rule_id,)), (rule_id,), th)
 
 
 def alert_overdue(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -19,8 +19,8 @@ from ledgerlens.config import (
     MONEY_COLUMNS,
     NA,
     NUMERIC_OR_DATE_COLUMNS,
+    DATE_PATTERN,
 )
-from ledgerlens.functions.columns import null_if_missing, parse_date, parse_date_or_null
 from ledgerlens.sources.headers import accepted_files
 
 # Lines per numbering block. A block is the unit that one window partition
@@ -30,36 +30,49 @@ ROW_BLOCK = 1 << 16
 TYPED_COLUMNS = ("src_file", "line_no") + LEDGER_COLUMNS
 
 
-def type_ledger(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Type every column of raw export rows (all text but ``line_no``).
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    Missing-value tokens become null everywhere; ``Not Applicable`` also
-    becomes null in number and date columns and stays text elsewhere. Money
-    rounds to cents half away from zero; ``txn_date`` must parse, an unreadable
-    ``due_date`` becomes null. Other text is kept byte for byte. Columns named
-    in ``keep`` are carried through unchanged after the typed ones.
-    """
-    cols = []
-    for name in ("src_file", "line_no"):
-        cols.append(F.col(name))
+
+def _typing_sql() -> list[str]:
+    """One SQL expression per typed column (built once, parsed by Spark)."""
+    tokens = ", ".join(_sql_text(t) for t in MISSING_TOKENS)
+    tokens_na = tokens + ", " + _sql_text(NA)
+    exprs = ["src_file", "line_no"]
     for name in LEDGER_COLUMNS:
-        text = null_if_missing(name, also_na=name in NUMERIC_OR_DATE_COLUMNS)
+        listed = tokens_na if name in NUMERIC_OR_DATE_COLUMNS else tokens
+        text = f"CASE WHEN `{name}` IN ({listed}) THEN NULL ELSE `{name}` END"
         if name == "txn_date":
-            value = parse_date(text)
+            value = f"to_date({text}, '{DATE_PATTERN}')"
         elif name == "due_date":
-            value = parse_date_or_null(text)
+            value = f"try_to_date({text}, '{DATE_PATTERN}')"
         elif name in INT_COLUMNS:
-            value = text.cast("int")
+            value = f"CAST({text} AS INT)"
         elif name in MONEY_COLUMNS:
-            # Cast string -> decimal rounds half up (away from zero) to cents.
-            value = text.cast("decimal(18,2)")
+            # Casting text to decimal rounds half up (away from zero) to cents.
+            value = f"CAST({text} AS DECIMAL(18,2))"
         elif name in DOUBLE_COLUMNS:
-            value = text.cast("double")
+            value = f"CAST({text} AS DOUBLE)"
         else:
             value = text
-        cols.append(value.alias(name))
-    cols.extend(F.col(k) for k in keep)
-    return raw.select(*cols)
+        exprs.append(f"{value} AS `{name}`")
+    return exprs
+
+
+TYPING_SQL = tuple(_typing_sql())
+
+
+def type_ledger(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type every column of raw export rows (all text but ``line_no``).
+
+    Missing-value tokens become null everywhere; ``Not Applicable`` also
+    becomes null in number and date columns and stays text elsewhere. Money
+    rounds to cents half away from zero; ``txn_date`` must parse (ANSI
+    ``to_date`` fails the job otherwise), an unreadable ``due_date`` becomes
+    null. Other text is kept byte for byte. Columns named in ``keep`` are
+    carried through unchanged after the typed ones.
+    """
+    return raw.selectExpr(*TYPING_SQL, *[f"`{k}`" for k in keep])
 
 
 def load_ledger(rows: DataFrame, files: DataFrame) -> DataFrame:

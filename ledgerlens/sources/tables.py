@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-@dataclass(frozen=True)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
 class LedgerTables:
     """Raw exports (one row per CSV record), the file arrivals, and the two
-    small lookup tables (alert tiers and scorecard floors)."""
+    small lookup tables (alert tiers and scorecard floors) of one folder.
 
-    rows: DataFrame
-    files: DataFrame
-    alert_tiers: DataFrame
-    scorecard_floors: DataFrame
+    Each table is opened on first use, so a job that needs two tables does
+    not list or read the footers of the other two.
+    """
 
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    @cached_property
+    def rows(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "ledger_rows")
+
+    @cached_property
+    def files(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "ledger_files")
+
+    @cached_property
+    def alert_tiers(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "alert_tiers")
+
+    @cached_property
+    def scorecard_floors(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "scorecard_floors")
 
 
 def read_tables(spark: SparkSession, data_dir: str) -> LedgerTables:
-    """Lazily open ``ledger_rows``, ``ledger_files``, ``alert_tiers`` and
-    ``scorecard_floors`` as Parquet under ``data_dir``."""
-    return LedgerTables(
-        rows=read_table(spark, data_dir, "ledger_rows"),
-        files=read_table(spark, data_dir, "ledger_files"),
-        alert_tiers=read_table(spark, data_dir, "alert_tiers"),
-        scorecard_floors=read_table(spark, data_dir, "scorecard_floors"),
-    )
+    """Open the ledger tables under ``data_dir`` (lazily, one by one)."""
+    return LedgerTables(spark, data_dir)
