@@ -1,12 +1,11 @@
 """The nine alert rules, the ranked feed, tier counts and active alerts.
 
 Every rule is defined once, as an expression over a one-row *summary* of the
-ledger, so a single rule and the feed cannot drift apart. The summary is one
-global conditional aggregate (overdue, upcoming, receipts, approvals,
-diversity, locality) plus four uncorrelated scalar subqueries (first-seen
-approvers, budget pace, chronic late vendors, top vendor). The feed therefore
-scans the ledger a fixed number of times however many rules fire, and a single
-rule keeps only the summary columns it reads: Catalyst prunes the rest.
+ledger, so a single rule and the feed cannot drift apart. The summary reads
+the ledger twice: once for the as-of date and current period, once for a
+grouping-sets aggregate that yields every count, sum, name list and per-vendor
+statistic the nine rules need (see ``alert_summary``). The feed then expands
+the fired rules from that single row; no ledger row is ever joined.
 """
 
 from __future__ import annotations
@@ -15,11 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_THRESHOLDS, TIERS, Thresholds
-from ledgerlens.functions.columns import file_order, format_money, month_name, total
-from ledgerlens.operators.calendar import as_of_value
-from ledgerlens.operators.finance import budget_pace
+from ledgerlens.functions.columns import days_in_month, file_order, format_money, month_name, total
 from ledgerlens.operators.scopes import is_diverse, is_expense, is_payment, is_vendor
-from ledgerlens.operators.vendors import local_pct_expr, vendor_concentration, vendor_late_stats
 
 TIER_RANK = dict(TIERS)
 RULES = (
@@ -86,145 +82,223 @@ def _alert(
 # --------------------------------------------------------------------------
 
 
-# Which parts of the summary each rule reads.
-RULE_PARTS = {
-    "overdue": ("totals",),
-    "upcoming": ("totals",),
-    "missing_receipts": ("totals",),
-    "approval_backlog": ("totals", "approvers"),
-    "budget_pace": ("pace",),
-    "chronic_late": ("chronic",),
-    "concentration": ("top_vendor",),
-    "diversity_strength": ("totals",),
-    "diversity_gap": ("totals",),
-}
-
-
-def alert_summary(
-    ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS, rules: tuple[str, ...] = RULES
-) -> DataFrame:
-    """One row holding every figure the given rules read."""
-    parts = {p for r in rules for p in RULE_PARTS[r]}
-    as_of = as_of_value(ledger)
-    pending = F.col("payment_status") == "Pending"
-    overdue = pending & (F.col("due_date") < as_of)
-    upcoming = (
-        pending
-        & (F.col("due_date") >= as_of)
-        & (F.col("due_date") <= F.date_add(as_of, th.upcoming_days))
+def ledger_anchors(ledger: DataFrame) -> Column:
+    """Scalar ``struct(as_of, year, month)``: the latest transaction date and
+    the stored period of the first row (file order) carrying it, from one
+    aggregate pass."""
+    latest_first = F.when(
+        F.col("txn_date").isNotNull(),
+        F.struct(
+            (-F.unix_date("txn_date")).alias("d"), F.col("src_file"), F.col("line_no")
+        ),
     )
-    missing = is_expense() & (F.col("receipt_attached") == "No")
-    waiting = is_expense() & (F.col("approval_status") == "Pending Review")
-    amt = F.col("amount_spent")
-
-    def when_sum(cond: Column) -> Column:
-        return total(F.when(cond, amt))
-
-    def when_count(cond: Column) -> Column:
-        return F.count_if(cond)
-
-    if "totals" in parts:
-        marked = ledger.select(
-            "src_file",
-            "line_no",
-            "amount_spent",
-            "vendor_name",
-            "ownership",
-            "local_vendor",
-            "payment_status",
-            "categorization_status",
-            F.coalesce(overdue, F.lit(False)).alias("_overdue"),
-            F.coalesce(upcoming, F.lit(False)).alias("_upcoming"),
-            F.coalesce(missing, F.lit(False)).alias("_missing"),
-            F.coalesce(waiting, F.lit(False)).alias("_waiting"),
-            F.when(F.coalesce(upcoming, F.lit(False)), F.col("vendor_name")).alias("_up_name"),
-        )
-        diverse_amt = F.sum(F.when(is_diverse(), F.coalesce(amt, F.lit(0))).otherwise(0))
-        vendor_amt = F.sum(F.when(is_vendor(), F.coalesce(amt, F.lit(0))).otherwise(0))
-        summary = marked.agg(
-            when_count(F.col("_overdue")).alias("overdue_n"),
-            when_sum(F.col("_overdue")).alias("overdue_amt"),
-            when_count(F.col("_upcoming")).alias("upcoming_n"),
-            when_sum(F.col("_upcoming")).alias("upcoming_amt"),
-            F.expr("listagg(_up_name, ', ') WITHIN GROUP (ORDER BY src_file, line_no)").alias(
-                "upcoming_names"
-            ),
-            when_count(F.col("_missing")).alias("missing_n"),
-            when_sum(F.col("_missing")).alias("missing_amt"),
-            when_count(F.col("_waiting")).alias("waiting_n"),
-            when_sum(F.col("_waiting")).alias("waiting_amt"),
-            (
-                F.try_divide(
-                    diverse_amt.cast("double"), F.nullif(vendor_amt.cast("double"), F.lit(0.0))
-                )
-                * 100.0
-            ).alias("diverse_pct"),
-            local_pct_expr().alias("local_pct"),
-        )
-    else:
-        summary = ledger.sparkSession.range(1).select()
-    extra = []
-    if "approvers" in parts:
-        extra.append(first_seen_approvers(ledger).alias("approvers"))
-    if "pace" in parts:
-        extra.append(_pace_value(ledger).alias("pace"))
-    if "chronic" in parts:
-        extra.append(_chronic_value(ledger, th).alias("chronic"))
-    if "top_vendor" in parts:
-        extra.append(_top_vendor_value(ledger).alias("top_vendor"))
-    return summary.select("*", *extra)
-
-
-def first_seen_approvers(ledger: DataFrame) -> Column:
-    """Distinct approvers of pending expenses, each placed where it first
-    appears in file order, comma separated (scalar subquery)."""
-    firsts = (
-        ledger.where(
-            is_expense()
-            & (F.col("approval_status") == "Pending Review")
-            & F.col("approver").isNotNull()
-        )
-        .groupBy("approver")
-        .agg(F.min(file_order()).alias("first_seen"))
+    agg = ledger.agg(
+        F.max("txn_date").alias("as_of"),
+        F.min_by(F.struct("year", "month"), latest_first).alias("period"),
     )
-    return firsts.select(
-        F.expr("listagg(approver, ', ') WITHIN GROUP (ORDER BY first_seen)")
+    return agg.select(
+        F.struct(
+            "as_of", F.col("period.year").alias("year"), F.col("period.month").alias("month")
+        )
     ).scalar()
 
 
-def _pace_value(ledger: DataFrame) -> Column:
-    return budget_pace(ledger).select(
-        F.struct("year", "month", "budget", "projected").alias("p")
-    ).scalar()
+def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """One row holding every figure the rules read, from two ledger passes.
+
+    Pass one is ``ledger_anchors``. Pass two is a single grouping-sets
+    aggregate: per vendor (late-payment and spend statistics), per approver
+    of pending expenses (first appearance) and the grand total (every
+    conditional count and sum, the current month's pace, the upcoming vendor
+    list). Partial aggregation runs map-side, so the shuffle carries one row
+    per vendor and approver per task, whatever the vendors' skew. A final
+    global aggregate over those few rows folds them into one summary row.
+    """
+    anchors = ledger_anchors(ledger)
+    as_of = anchors.getField("as_of")
+    p_year, p_month = anchors.getField("year"), anchors.getField("month")
+    amt = F.coalesce(F.col("amount_spent"), F.lit(0).cast("decimal(18,2)"))
+
+    def flag(c: Column) -> Column:
+        return F.coalesce(c, F.lit(False))
 
+    pending = F.col("payment_status") == "Pending"
+    waiting = flag(is_expense() & (F.col("approval_status") == "Pending Review"))
+    marked = ledger.select(
+        "src_file",
+        "line_no",
+        "day",
+        "monthly_budget",
+        F.col("vendor_name").alias("_vkey"),
+        F.when(waiting, F.col("approver")).alias("_akey"),
+        amt.alias("_amt"),
+        flag(pending & (F.col("due_date") < as_of)).alias("_overdue"),
+        flag(
+            pending
+            & (F.col("due_date") >= as_of)
+            & (F.col("due_date") <= F.date_add(as_of, th.upcoming_days))
+        ).alias("_upcoming"),
+        flag(is_expense() & (F.col("receipt_attached") == "No")).alias("_missing"),
+        waiting.alias("_waiting"),
+        is_payment().alias("_pay"),
+        flag(is_payment() & (F.col("on_time") == "No")).alias("_late"),
+        (is_payment() & F.col("on_time").isNotNull()).alias("_answered"),
+        is_vendor().alias("_vendor"),
+        is_diverse().alias("_diverse"),
+        flag(is_vendor() & (F.col("local_vendor") == "Yes")).alias("_local"),
+        flag((F.col("year") == p_year) & (F.col("month") == p_month)).alias("_current"),
+    )
+    marked = marked.withColumn("_up_name", F.when(F.col("_upcoming"), F.col("_vkey")))
+
+    def n_if(c: str) -> Column:
+        return F.count_if(F.col(c))
+
+    def sum_if(c: str) -> Column:
+        return total(F.when(F.col(c), F.col("_amt")))
+
+    grouped = marked.groupingSets([["_vkey"], ["_akey"], []], "_vkey", "_akey").agg(
+        F.grouping_id().alias("_gid"),
+        n_if("_overdue").alias("overdue_n"),
+        sum_if("_overdue").alias("overdue_amt"),
+        n_if("_upcoming").alias("upcoming_n"),
+        sum_if("_upcoming").alias("upcoming_amt"),
+        F.expr("listagg(_up_name, ', ') WITHIN GROUP (ORDER BY src_file, line_no)").alias(
+            "upcoming_names"
+        ),
+        n_if("_missing").alias("missing_n"),
+        sum_if("_missing").alias("missing_amt"),
+        n_if("_waiting").alias("waiting_n"),
+        sum_if("_waiting").alias("waiting_amt"),
+        n_if("_pay").alias("pay_n"),
+        n_if("_late").alias("late_n"),
+        n_if("_answered").alias("answered_n"),
+        n_if("_vendor").alias("vendor_n"),
+        sum_if("_vendor").alias("vendor_amt"),
+        sum_if("_diverse").alias("diverse_amt"),
+        n_if("_local").alias("local_n"),
+        F.min(F.when(F.col("_waiting"), file_order())).alias("first_seen"),
+        F.max(F.when(F.col("_current"), F.col("day"))).alias("days_elapsed"),
+        F.min_by("monthly_budget", F.when(F.col("_current"), file_order())).alias("budget"),
+        sum_if("_current").alias("spent"),
+    )
 
-def chronic_items(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Chronic late vendors with their display item ``NAME (P% late)``."""
-    stats = vendor_late_stats(ledger).where(
-        (F.col("n") >= th.chronic_min_n) & (F.col("late_rate") >= th.chronic_min_rate)
+    late_rate = F.col("late_n").cast("double") / F.col("pay_n").cast("double")
+    # grouping_id: 1 = per vendor, 2 = per approver, 3 = grand total.
+    is_vendor_group = (F.col("_gid") == 1) & F.col("_vkey").isNotNull()
+    is_total = F.col("_gid") == 3
+    chronic = (
+        is_vendor_group
+        & (F.col("pay_n") > 0)
+        & (F.col("answered_n") >= th.chronic_min_n)
+        & (late_rate >= th.chronic_min_rate)
     )
-    pct_whole = F.bround(F.col("late_rate") * 100.0, 0).cast("bigint").cast("string")
-    return stats.withColumn(
-        "item", F.concat(F.col("vendor_name"), F.lit(" ("), pct_whole, F.lit("% late)"))
+    named = is_vendor_group & (F.col("vendor_n") > 0)
+    pct_whole = F.bround(late_rate * 100.0, 0).cast("bigint").cast("string")
+    folded_in = grouped.select(
+        "*",
+        F.when(chronic, late_rate).alias("_c_rate"),
+        F.when(chronic, F.col("_vkey")).alias("_c_name"),
+        F.when(chronic, F.concat(F.col("_vkey"), F.lit(" ("), pct_whole, F.lit("% late)"))).alias(
+            "_c_item"
+        ),
+        F.when(named, F.struct(F.col("_vkey").alias("vendor_name"), F.col("vendor_amt"))).alias(
+            "_named"
+        ),
+        F.when(named, F.struct((-F.col("vendor_amt")).alias("k"), F.col("_vkey"))).alias(
+            "_named_order"
+        ),
+        F.when((F.col("_gid") == 2) & F.col("_akey").isNotNull(), F.col("_akey")).alias("_appr"),
+        is_total.alias("_total"),
     )
 
+    def from_total(c: str) -> Column:
+        return F.max(F.when(F.col("_total"), F.col(c)))
+
+    folded = folded_in.agg(
+        *[
+            from_total(c).alias(c)
+            for c in (
+                "overdue_n",
+                "overdue_amt",
+                "upcoming_n",
+                "upcoming_amt",
+                "upcoming_names",
+                "missing_n",
+                "missing_amt",
+                "waiting_n",
+                "waiting_amt",
+                "vendor_n",
+                "vendor_amt",
+                "diverse_amt",
+                "local_n",
+                "days_elapsed",
+                "spent",
+            )
+        ],
+        F.max_by("budget", F.col("_total").cast("int")).alias("budget"),
+        F.expr("listagg(_appr, ', ') WITHIN GROUP (ORDER BY first_seen)").alias("approvers"),
+        F.count_if(F.col("_c_name").isNotNull()).alias("chronic_n"),
+        F.expr(
+            "listagg(_c_item, ', ') WITHIN GROUP (ORDER BY _c_rate DESC, _c_name ASC)"
+        ).alias("chronic_names"),
+        F.min_by("_named", "_named_order").alias("top"),
+        F.sum(F.when(F.col("_named").isNotNull(), F.col("vendor_amt"))).alias("named_amt"),
+    )
 
-def _chronic_value(ledger: DataFrame, th: Thresholds) -> Column:
-    items = chronic_items(ledger, th)
-    return items.select(
-        F.struct(
-            F.count(F.lit(1)).alias("n"),
-            F.expr(
-                "listagg(item, ', ') WITHIN GROUP (ORDER BY late_rate DESC, vendor_name ASC)"
-            ).alias("names"),
+    elapsed = F.col("days_elapsed")
+    dim = days_in_month(p_year, p_month)
+    projected = F.when(
+        elapsed.isNotNull() & (elapsed != 0), F.col("spent").cast("double") / elapsed * dim
+    ).otherwise(F.lit(0.0))
+    top_share = (
+        F.try_divide(
+            F.col("top.vendor_amt").cast("double"),
+            F.nullif(F.col("named_amt").cast("double"), F.lit(0.0)),
         )
-    ).scalar()
-
-
-def _top_vendor_value(ledger: DataFrame) -> Column:
-    return vendor_concentration(ledger).select(
-        F.struct("vendor_name", "share_pct").alias("t")
-    ).scalar()
+        * 100.0
+    )
+    return folded.select(
+        "overdue_n",
+        "overdue_amt",
+        "upcoming_n",
+        "upcoming_amt",
+        "upcoming_names",
+        "missing_n",
+        "missing_amt",
+        "waiting_n",
+        "waiting_amt",
+        (
+            F.try_divide(
+                F.col("diverse_amt").cast("double"),
+                F.nullif(F.col("vendor_amt").cast("double"), F.lit(0.0)),
+            )
+            * 100.0
+        ).alias("diverse_pct"),
+        (
+            F.try_divide(
+                F.col("local_n").cast("double"),
+                F.nullif(F.col("vendor_n").cast("double"), F.lit(0.0)),
+            )
+            * 100.0
+        ).alias("local_pct"),
+        "approvers",
+        F.when(
+            p_month.isNotNull(),
+            F.struct(
+                p_year.alias("year"),
+                p_month.alias("month"),
+                F.col("budget").alias("budget"),
+                projected.alias("projected"),
+            ),
+        ).alias("pace"),
+        F.struct(F.col("chronic_n").alias("n"), F.col("chronic_names").alias("names")).alias(
+            "chronic"
+        ),
+        F.when(
+            F.col("top").isNotNull(),
+            F.struct(F.col("top.vendor_name").alias("vendor_name"), top_share.alias("share_pct")),
+        ).alias("top_vendor"),
+    )
 
 
 # --------------------------------------------------------------------------
@@ -463,7 +537,7 @@ def evaluate_rule(
     ledger: DataFrame, rule_id: str, th: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Zero or one alert row for one rule."""
-    return _expand(alert_summary(ledger, th, (rule_id,)), (rule_id,), th)
+    return _expand(alert_summary(ledger, th), (rule_id,), th)
 
 
 def alert_overdue(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -23,6 +23,7 @@ from ledgerlens.sources.ledger import load_ledger, number_rows
 from ledgerlens.sources.ledger import unparsed_due_dates as _unparsed
 from ledgerlens.sources.tables import read_tables
 
+# Table folders under the session's warehouse.
 LEDGER_TABLE = "ledger_typed"
 FEED_TABLE = "ledger_alert_feed"
 
@@ -42,7 +43,7 @@ def _numbered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
-    return ingest.ingest_ledger(spark, t.rows, t.files, LEDGER_TABLE)
+    return ingest.ingest_ledger(spark, t.rows, t.files, f"{warehouse_dir(spark)}/{LEDGER_TABLE}")
 
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,10 +316,9 @@ def ranked_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the ranked feed and replace the feed table with it."""
-    ranked_alerts(spark, data_dir).write.mode("overwrite").format("parquet").saveAsTable(
-        FEED_TABLE
-    )
-    return spark.table(FEED_TABLE)
+    path = f"{warehouse_dir(spark)}/{FEED_TABLE}"
+    ranked_alerts(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def alert_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:

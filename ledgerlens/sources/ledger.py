@@ -90,31 +90,23 @@ def number_rows(ledger: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
     """Add ``row_seq``: the 1-based rank by ``src_file`` (binary order), then
     ``line_no``. Copies of one record get consecutive numbers.
 
-    Deterministic and shuffle-light: lines are cut into blocks of ``block``
-    consecutive line numbers per file. Block sizes are counted (partial
-    aggregation, tiny output), turned into starting offsets by prefix sums --
-    per file over its blocks, then over files -- and each block is numbered by
-    its own window partition. No task ever holds more than one block of rows
-    and no range sampling is involved, so recomputing a lost partition yields
-    the same numbers.
+    Deterministic and skew-proof: each file's lines are cut into blocks of
+    ``block`` consecutive line numbers. Block sizes are counted with partial
+    aggregation (one small row per block), a prefix sum over that block table
+    gives each block's starting offset, and each block is numbered by its own
+    window partition. A huge export spans many blocks, so no task holds more
+    than one block of rows; no range sampling is involved, so recomputing a
+    lost partition yields the same numbers. The only unpartitioned step runs
+    over the block table, about one row per 65,536 ledger rows plus one per
+    export file.
     """
     blk = F.floor(F.col("line_no") / F.lit(block)).cast("bigint")
     with_blk = ledger.withColumn("_blk", blk)
 
     sizes = with_blk.groupBy("src_file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    # Offset of each block inside its file (window per file over its blocks).
-    in_file = Window.partitionBy("src_file").orderBy("_blk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    sizes = sizes.withColumn("_blk_off", F.coalesce(F.sum("_n").over(in_file), F.lit(0)))
-    # Offset of each file: prefix sum over one row per file.
-    per_file = sizes.groupBy("src_file").agg(F.sum("_n").alias("_file_n"))
-    across = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
-    file_off = per_file.select(
-        "src_file", F.coalesce(F.sum("_file_n").over(across), F.lit(0)).alias("_file_off")
-    )
-    offsets = sizes.join(file_off, "src_file").select(
-        "src_file", "_blk", (F.col("_file_off") + F.col("_blk_off")).alias("_off")
+    before = Window.orderBy("src_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "src_file", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
     )
 
     in_block = Window.partitionBy("src_file", "_blk").orderBy("line_no")
