@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_THRESHOLDS, TIERS, Thresholds
 from ledgerlens.functions.columns import days_in_month, file_order, format_money, month_name, total
+from ledgerlens.operators.calendar import anchors_value
 from ledgerlens.operators.scopes import is_diverse, is_expense, is_payment, is_vendor
 
 TIER_RANK = dict(TIERS)
@@ -82,31 +83,10 @@ def _alert(
 # --------------------------------------------------------------------------
 
 
-def ledger_anchors(ledger: DataFrame) -> Column:
-    """Scalar ``struct(as_of, year, month)``: the latest transaction date and
-    the stored period of the first row (file order) carrying it, from one
-    aggregate pass."""
-    latest_first = F.when(
-        F.col("txn_date").isNotNull(),
-        F.struct(
-            (-F.unix_date("txn_date")).alias("d"), F.col("src_file"), F.col("line_no")
-        ),
-    )
-    agg = ledger.agg(
-        F.max("txn_date").alias("as_of"),
-        F.min_by(F.struct("year", "month"), latest_first).alias("period"),
-    )
-    return agg.select(
-        F.struct(
-            "as_of", F.col("period.year").alias("year"), F.col("period.month").alias("month")
-        )
-    ).scalar()
-
-
 def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row holding every figure the rules read, from two ledger passes.
 
-    Pass one is ``ledger_anchors``. Pass two is a single grouping-sets
+    Pass one is ``calendar.anchors``. Pass two is a single grouping-sets
     aggregate: per vendor (late-payment and spend statistics), per approver
     of pending expenses (first appearance) and the grand total (every
     conditional count and sum, the current month's pace, the upcoming vendor
@@ -114,9 +94,11 @@ def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Dat
     per vendor and approver per task, whatever the vendors' skew. A final
     global aggregate over those few rows folds them into one summary row.
     """
-    anchors = ledger_anchors(ledger)
-    as_of = anchors.getField("as_of")
-    p_year, p_month = anchors.getField("year"), anchors.getField("month")
+    # The anchors enter the plan once, as a column; every later use reads
+    # that column, so the scalar subquery runs once.
+    anchored = ledger.withColumn("_anchor", anchors_value(ledger))
+    as_of = F.col("_anchor.as_of")
+    p_year, p_month = F.col("_anchor.year"), F.col("_anchor.month")
     amt = F.coalesce(F.col("amount_spent"), F.lit(0).cast("decimal(18,2)"))
 
     def flag(c: Column) -> Column:
@@ -124,11 +106,12 @@ def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Dat
 
     pending = F.col("payment_status") == "Pending"
     waiting = flag(is_expense() & (F.col("approval_status") == "Pending Review"))
-    marked = ledger.select(
+    marked = anchored.select(
         "src_file",
         "line_no",
         "day",
         "monthly_budget",
+        "_anchor",
         F.col("vendor_name").alias("_vkey"),
         F.when(waiting, F.col("approver")).alias("_akey"),
         amt.alias("_amt"),
@@ -180,6 +163,7 @@ def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Dat
         F.max(F.when(F.col("_current"), F.col("day"))).alias("days_elapsed"),
         F.min_by("monthly_budget", F.when(F.col("_current"), file_order())).alias("budget"),
         sum_if("_current").alias("spent"),
+        F.max("_anchor").alias("_anchor"),
     )
 
     late_rate = F.col("late_n").cast("double") / F.col("pay_n").cast("double")
@@ -243,6 +227,7 @@ def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Dat
         ).alias("chronic_names"),
         F.min_by("_named", "_named_order").alias("top"),
         F.sum(F.when(F.col("_named").isNotNull(), F.col("vendor_amt"))).alias("named_amt"),
+        F.max("_anchor").alias("_anchor"),
     )
 
     elapsed = F.col("days_elapsed")

@@ -23,23 +23,46 @@ def as_of_date(ledger: DataFrame) -> DataFrame:
     return ledger.agg(F.max("txn_date").alias("as_of"))
 
 
-def current_period_value(ledger: DataFrame, as_of: Column | None = None) -> Column:
-    """Stored ``struct(year, month)`` of the first row (file order) dated as-of."""
-    as_of = as_of if as_of is not None else as_of_value(ledger)
-    return (
-        ledger.where(F.col("txn_date") == as_of)
-        .select(F.min_by(F.struct("year", "month"), file_order()))
-        .scalar()
+def _latest_first() -> Column:
+    # Orders rows latest date first, then file order: min_by over this key
+    # picks the first row (file order) carrying the latest date.
+    return F.when(
+        F.col("txn_date").isNotNull(),
+        F.struct((-F.unix_date("txn_date")).alias("d"), F.col("src_file"), F.col("line_no")),
+    )
+
+
+def anchors(ledger: DataFrame) -> DataFrame:
+    """One row: ``as_of`` and the current period (``year``, ``month``), the
+    stored period of the first row (file order) dated as-of; one pass."""
+    agg = ledger.agg(
+        F.max("txn_date").alias("as_of"),
+        F.min_by(F.struct("year", "month"), _latest_first()).alias("period"),
     )
+    return agg.select("as_of", F.col("period.year").alias("year"), F.col("period.month").alias("month"))
+
+
+def anchors_value(ledger: DataFrame) -> Column:
+    """``anchors`` as a scalar ``struct(as_of, year, month)``. Attach it to a
+    frame once (``withColumn``) and read its fields from that column, so the
+    subquery runs once."""
+    return anchors(ledger).select(F.struct("as_of", "year", "month")).scalar()
+
+
+def current_period(ledger: DataFrame) -> DataFrame:
+    """One row (``year``, ``month``); none for an empty ledger."""
+    return anchors(ledger).where(F.col("month").isNotNull()).select("year", "month")
 
 
-def in_period(period: Column) -> Column:
-    return (F.col("year") == period.getField("year")) & (F.col("month") == period.getField("month"))
+def in_current_period(df: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Rows of ``df`` stored in the ledger's current period (a semi join on a
+    one-row table, which adaptive execution broadcasts)."""
+    return df.join(current_period(ledger), ["year", "month"], "left_semi")
 
 
-def current_month_rows(numbered: DataFrame, period: Column) -> DataFrame:
+def current_month_rows(numbered: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rows whose stored year and month are the current period."""
-    return numbered.where(in_period(period)).select(
+    return in_current_period(numbered, ledger).select(
         "row_seq", "year", "month", "day", "amount_spent", "monthly_budget"
     )
 

@@ -19,7 +19,7 @@ from ledgerlens.functions.columns import (
     month_name,
     total,
 )
-from ledgerlens.operators.calendar import current_period_value, in_period
+from ledgerlens.operators.calendar import anchors_value, in_current_period
 
 PERIOD = ("year", "month")
 
@@ -77,15 +77,17 @@ def month_overview(ledger: DataFrame, year: int | Column, month: int | Column) -
 
 def current_month_overview(ledger: DataFrame) -> DataFrame:
     """``month_overview`` of the ledger's current period."""
-    period = current_period_value(ledger)
-    return day_over_day(ledger).where(in_period(period))
+    return in_current_period(day_over_day(ledger), ledger)
 
 
 def day_snapshot(
     ledger: DataFrame, year: int | Column, month: int | Column, day: int | Column = 1
 ) -> DataFrame:
     """One day's figures and changes, plus display texts; no row if absent."""
-    row = month_overview(ledger, year, month).where(F.col("day") == day)
+    return _snapshot_texts(month_overview(ledger, year, month).where(F.col("day") == day))
+
+
+def _snapshot_texts(row: DataFrame) -> DataFrame:
     return row.select(
         "*",
         format_money("revenue").alias("revenue_text"),
@@ -99,8 +101,7 @@ def day_snapshot(
 
 def current_day_snapshot(ledger: DataFrame, day: int = 1) -> DataFrame:
     """``day_snapshot`` for a day of the ledger's current period."""
-    period = current_period_value(ledger)
-    return day_snapshot(ledger, period.getField("year"), period.getField("month"), day)
+    return _snapshot_texts(current_month_overview(ledger).where(F.col("day") == day))
 
 
 def daily_series(ledger: DataFrame) -> DataFrame:
@@ -138,26 +139,36 @@ def budget_pace(ledger: DataFrame, pool_years: bool = False) -> DataFrame:
     number): days elapsed is the largest stored day, the budget is the first
     row's (file order, null stays null), and projected = spent / days elapsed
     * days in month, 0 when no day has passed. One row; none for an empty
-    ledger.
+    ledger. Conditional aggregates over one pass; the as-of anchors enter the
+    plan once, as a column.
     """
-    period = current_period_value(ledger)
-    if pool_years:
-        rows = ledger.where(F.col("month") == period.getField("month"))
-    else:
-        rows = ledger.where(in_period(period))
-    agg = rows.agg(
-        F.max("day").alias("days_elapsed"),
-        F.min_by("monthly_budget", file_order()).alias("budget"),
-        total("amount_spent").alias("spent"),
+    anchored = ledger.withColumn("_anchor", anchors_value(ledger))
+    y, m = F.col("_anchor.year"), F.col("_anchor.month")
+    current = F.col("month") == m
+    if not pool_years:
+        current = current & (F.col("year") == y)
+    flagged = anchored.select(
+        "day",
+        "monthly_budget",
+        "amount_spent",
+        "src_file",
+        "line_no",
+        "_anchor",
+        F.coalesce(current, F.lit(False)).alias("_current"),
+    )
+    agg = flagged.agg(
+        F.max(F.when(F.col("_current"), F.col("day"))).alias("days_elapsed"),
+        F.min_by("monthly_budget", F.when(F.col("_current"), file_order())).alias("budget"),
+        total(F.when(F.col("_current"), F.col("amount_spent"))).alias("spent"),
+        F.max("_anchor").alias("_anchor"),
     )
-    y, m = period.getField("year"), period.getField("month")
     elapsed = F.col("days_elapsed")
     dim = days_in_month(y, m)
     projected = F.when(
         elapsed.isNotNull() & (elapsed != 0),
         F.col("spent").cast("double") / elapsed * dim,
     ).otherwise(F.lit(0.0))
-    return agg.where(period.isNotNull()).select(
+    return agg.where(m.isNotNull()).select(
         y.cast("int").alias("year"),
         m.cast("int").alias("month"),
         elapsed.cast("int").alias("days_elapsed"),

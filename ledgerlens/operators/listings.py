@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import ne
-from ledgerlens.operators.calendar import as_of_value
+from ledgerlens.operators.calendar import as_of_value, in_current_period
 from ledgerlens.operators.scopes import is_expense, is_payment
 
 INVOICE_COLUMNS = ("row_seq", "txn_id", "vendor_name", "due_date", "amount_spent")
@@ -30,10 +30,11 @@ def upcoming_payments(
 ) -> DataFrame:
     """``Pending`` invoices due from the as-of date to ``days`` later, inclusive."""
     as_of = as_of if as_of is not None else as_of_value(numbered)
+    # Days from as-of to due, tested against 0..days in one expression, so the
+    # as-of subquery is referenced (and run) once.
+    ahead = F.datediff(F.col("due_date"), as_of)
     return numbered.where(
-        (F.col("payment_status") == "Pending")
-        & (F.col("due_date") >= as_of)
-        & (F.col("due_date") <= F.date_add(as_of, days))
+        (F.col("payment_status") == "Pending") & ahead.isin(list(range(days + 1)))
     ).select(*INVOICE_COLUMNS)
 
 
@@ -118,12 +119,20 @@ def compliance_gaps(numbered: DataFrame) -> DataFrame:
     )
 
 
+SLICE_COLUMNS = ("row_seq", "txn_id", "txn_date", "day", "revenue", "amount_spent")
+
+
 def month_slice(numbered: DataFrame, year: int, month: int) -> DataFrame:
     """Rows stored under one (year, month); ``txn_date`` is not consulted."""
     return numbered.where((F.col("year") == year) & (F.col("month") == month)).select(
-        "row_seq", "txn_id", "txn_date", "day", "revenue", "amount_spent"
+        *SLICE_COLUMNS
     )
 
 
+def current_month_slice(numbered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``month_slice`` of the ledger's current period."""
+    return in_current_period(numbered, ledger).select(*SLICE_COLUMNS)
+
+
 def not_pending_review() -> Column:
     return ne("approval_status", "Pending Review")

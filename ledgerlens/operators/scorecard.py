@@ -35,12 +35,13 @@ def compliance_scorecard(ledger: DataFrame, floors: DataFrame) -> DataFrame:
     rates: Column = compliance_rates(ledger).select(F.struct("*")).scalar()
     order = F.col("metric_order")
     value = (
-        F.when(order == 1, rates.getField("on_time_pct"))
-        .when(order == 2, rates.getField("receipt_pct"))
-        .when(order == 3, rates.getField("local_pct"))
-        .when(order == 4, rates.getField("diverse_pct"))
+        F.when(order == 1, F.col("_rates.on_time_pct"))
+        .when(order == 2, F.col("_rates.receipt_pct"))
+        .when(order == 3, F.col("_rates.local_pct"))
+        .when(order == 4, F.col("_rates.diverse_pct"))
     )
-    graded = floors.select(
+    # The rates enter the plan once, as a column, so their pass runs once.
+    graded = floors.withColumn("_rates", rates).select(
         order.cast("int").alias("metric_order"),
         "metric",
         value.cast("double").alias("value"),

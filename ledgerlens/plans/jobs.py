@@ -65,7 +65,7 @@ def as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, numbered = _numbered(spark, data_dir)
-    return calendar.current_month_rows(numbered, calendar.current_period_value(ledger))
+    return calendar.current_month_rows(numbered, ledger)
 
 
 def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +120,7 @@ def compliance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current period's month, as the dashboard opens on it."""
     ledger, numbered = _numbered(spark, data_dir)
-    period = calendar.current_period_value(ledger)
-    return listings.month_slice(numbered, period.getField("year"), period.getField("month"))
+    return listings.current_month_slice(numbered, ledger)
 
 
 def scope_membership(spark: SparkSession, data_dir: str) -> DataFrame:
