@@ -1,11 +1,10 @@
 """The nine alert rules, the ranked feed, tier counts and active alerts.
 
-Every rule is defined once, as an expression over a one-row *summary* of the
-ledger, so a single rule and the feed cannot drift apart. The summary reads
-the ledger twice: once for the as-of date and current period, once for a
-grouping-sets aggregate that yields every count, sum, name list and per-vendor
-statistic the nine rules need (see ``alert_summary``). The feed then expands
-the fired rules from that single row; no ledger row is ever joined.
+Every rule is defined once, as a Spark SQL expression over a one-row
+*summary* of the ledger, so a single rule and the feed cannot drift apart.
+The summary reads the ledger in four narrow aggregate passes (see
+``alert_summary``) whatever the number of rules; the feed then expands the
+fired rules from that single row, and no ledger row is ever joined.
 """
 
 from __future__ import annotations
@@ -13,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.config import DEFAULT_THRESHOLDS, TIERS, Thresholds
-from ledgerlens.functions.columns import days_in_month, file_order, format_money, month_name, total
+from ledgerlens.config import DEFAULT_THRESHOLDS, MONTH_NAMES, TIERS, Thresholds
 from ledgerlens.operators.calendar import anchors_value
-from ledgerlens.operators.scopes import is_diverse, is_expense, is_payment, is_vendor
+from ledgerlens.operators.scopes import (
+    DIVERSE_SQL,
+    EXPENSE_SQL,
+    PAYMENT_SQL,
+    VENDOR_SQL,
+)
 
 TIER_RANK = dict(TIERS)
 RULES = (
@@ -37,212 +40,164 @@ ALERT_SCHEMA = (
 )
 ALERT_COLUMNS = tuple(f.split()[0] for f in ALERT_SCHEMA.split(", "))
 
+MONTHS_SQL = "array(" + ", ".join(f"'{m}'" for m in MONTH_NAMES) + ")"
+ZERO = "CAST(0 AS DECIMAL(18,2))"
 
-def pct_text(x: Column) -> Column:
-    return F.concat(F.format_number(x, 1), F.lit("%"))
-
-
-def _num(x: float) -> str:
-    return f"{x:g}"
 
+def _money(x: str) -> str:
+    return f"concat('$', format_number({x}, 2))"
 
-def _alert(
-    rule_id: str,
-    tier: Column | str,
-    title: Column,
-    detail: Column,
-    n: Column | None = None,
-    amount: Column | None = None,
-    value: Column | None = None,
-    value2: Column | None = None,
-    subjects: Column | None = None,
-) -> Column:
-    tier_col = F.lit(tier) if isinstance(tier, str) else tier
-    rank = (
-        F.lit(TIER_RANK[tier])
-        if isinstance(tier, str)
-        else F.when(tier_col == "critical", 0).otherwise(1)
-    )
-    return F.struct(
-        F.lit(rule_id).alias("rule_id"),
-        F.lit(RULES.index(rule_id) + 1).cast("int").alias("rule_order"),
-        tier_col.alias("tier"),
-        rank.cast("int").alias("tier_rank"),
-        title.alias("title"),
-        detail.alias("detail"),
-        (n if n is not None else F.lit(None)).cast("bigint").alias("n"),
-        (amount if amount is not None else F.lit(None)).cast("decimal(28,2)").alias("amount"),
-        (value if value is not None else F.lit(None)).cast("double").alias("value"),
-        (value2 if value2 is not None else F.lit(None)).cast("double").alias("value2"),
-        (subjects if subjects is not None else F.lit(None)).cast("string").alias("subjects"),
-    )
 
+def _pct(x: str) -> str:
+    return f"concat(format_number({x}, 1), '%')"
 
-# --------------------------------------------------------------------------
-# Summary of the ledger that every rule reads
-# --------------------------------------------------------------------------
 
+def _num(x: float) -> str:
+    return f"{x:g}"
 
-def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """One row holding every figure the rules read, from two ledger passes.
-
-    Pass one is ``calendar.anchors``. Pass two is a single grouping-sets
-    aggregate: per vendor (late-payment and spend statistics), per approver
-    of pending expenses (first appearance) and the grand total (every
-    conditional count and sum, the current month's pace, the upcoming vendor
-    list). Partial aggregation runs map-side, so the shuffle carries one row
-    per vendor and approver per task, whatever the vendors' skew. A final
-    global aggregate over those few rows folds them into one summary row.
-    """
-    # The anchors enter the plan once, as a column; every later use reads
-    # that column, so the scalar subquery runs once.
-    anchored = ledger.withColumn("_anchor", anchors_value(ledger))
-    as_of = F.col("_anchor.as_of")
-    p_year, p_month = F.col("_anchor.year"), F.col("_anchor.month")
-    amt = F.coalesce(F.col("amount_spent"), F.lit(0).cast("decimal(18,2)"))
-
-    def flag(c: Column) -> Column:
-        return F.coalesce(c, F.lit(False))
 
-    pending = F.col("payment_status") == "Pending"
-    waiting = flag(is_expense() & (F.col("approval_status") == "Pending Review"))
-    marked = anchored.select(
+def _ledger_totals(anchored: DataFrame, th: Thresholds) -> DataFrame:
+    """Global conditional counts and sums, the upcoming vendor list and the
+    current month's pace inputs: one aggregate without grouping keys."""
+    pending = "payment_status = 'Pending'"
+    upcoming = (
+        f"coalesce({pending} AND due_date >= _anchor.as_of "
+        f"AND due_date <= date_add(_anchor.as_of, {int(th.upcoming_days)}), false)"
+    )
+    marked = anchored.selectExpr(
         "src_file",
         "line_no",
         "day",
         "monthly_budget",
         "_anchor",
-        F.col("vendor_name").alias("_vkey"),
-        F.when(waiting, F.col("approver")).alias("_akey"),
-        amt.alias("_amt"),
-        flag(pending & (F.col("due_date") < as_of)).alias("_overdue"),
-        flag(
-            pending
-            & (F.col("due_date") >= as_of)
-            & (F.col("due_date") <= F.date_add(as_of, th.upcoming_days))
-        ).alias("_upcoming"),
-        flag(is_expense() & (F.col("receipt_attached") == "No")).alias("_missing"),
-        waiting.alias("_waiting"),
-        is_payment().alias("_pay"),
-        flag(is_payment() & (F.col("on_time") == "No")).alias("_late"),
-        (is_payment() & F.col("on_time").isNotNull()).alias("_answered"),
-        is_vendor().alias("_vendor"),
-        is_diverse().alias("_diverse"),
-        flag(is_vendor() & (F.col("local_vendor") == "Yes")).alias("_local"),
-        flag((F.col("year") == p_year) & (F.col("month") == p_month)).alias("_current"),
+        f"coalesce(amount_spent, {ZERO}) AS _amt",
+        f"coalesce({pending} AND due_date < _anchor.as_of, false) AS _overdue",
+        f"{upcoming} AS _upcoming",
+        f"CASE WHEN {upcoming} THEN vendor_name END AS _up_name",
+        f"coalesce({EXPENSE_SQL} AND receipt_attached = 'No', false) AS _missing",
+        f"coalesce({EXPENSE_SQL} AND approval_status = 'Pending Review', false) AS _waiting",
+        f"{VENDOR_SQL} AS _vendor",
+        f"{DIVERSE_SQL} AS _diverse",
+        f"coalesce({VENDOR_SQL} AND local_vendor = 'Yes', false) AS _local",
+        "coalesce(year = _anchor.year AND month = _anchor.month, false) AS _current",
     )
-    marked = marked.withColumn("_up_name", F.when(F.col("_upcoming"), F.col("_vkey")))
-
-    def n_if(c: str) -> Column:
-        return F.count_if(F.col(c))
-
-    def sum_if(c: str) -> Column:
-        return total(F.when(F.col(c), F.col("_amt")))
-
-    grouped = marked.groupingSets([["_vkey"], ["_akey"], []], "_vkey", "_akey").agg(
-        F.grouping_id().alias("_gid"),
-        n_if("_overdue").alias("overdue_n"),
-        sum_if("_overdue").alias("overdue_amt"),
-        n_if("_upcoming").alias("upcoming_n"),
-        sum_if("_upcoming").alias("upcoming_amt"),
+    sums = {
+        "overdue_amt": "_overdue",
+        "upcoming_amt": "_upcoming",
+        "missing_amt": "_missing",
+        "waiting_amt": "_waiting",
+        "vendor_amt": "_vendor",
+        "diverse_amt": "_diverse",
+        "spent": "_current",
+    }
+    counts = {
+        "overdue_n": "_overdue",
+        "upcoming_n": "_upcoming",
+        "missing_n": "_missing",
+        "waiting_n": "_waiting",
+        "vendor_n": "_vendor",
+        "local_n": "_local",
+    }
+    return marked.agg(
+        *[F.expr(f"count_if({flag})").alias(name) for name, flag in counts.items()],
+        *[
+            F.expr(f"coalesce(sum(CASE WHEN {flag} THEN _amt END), CAST(0 AS DECIMAL(28,2)))").alias(
+                name
+            )
+            for name, flag in sums.items()
+        ],
         F.expr("listagg(_up_name, ', ') WITHIN GROUP (ORDER BY src_file, line_no)").alias(
             "upcoming_names"
         ),
-        n_if("_missing").alias("missing_n"),
-        sum_if("_missing").alias("missing_amt"),
-        n_if("_waiting").alias("waiting_n"),
-        sum_if("_waiting").alias("waiting_amt"),
-        n_if("_pay").alias("pay_n"),
-        n_if("_late").alias("late_n"),
-        n_if("_answered").alias("answered_n"),
-        n_if("_vendor").alias("vendor_n"),
-        sum_if("_vendor").alias("vendor_amt"),
-        sum_if("_diverse").alias("diverse_amt"),
-        n_if("_local").alias("local_n"),
-        F.min(F.when(F.col("_waiting"), file_order())).alias("first_seen"),
-        F.max(F.when(F.col("_current"), F.col("day"))).alias("days_elapsed"),
-        F.min_by("monthly_budget", F.when(F.col("_current"), file_order())).alias("budget"),
-        sum_if("_current").alias("spent"),
-        F.max("_anchor").alias("_anchor"),
+        F.expr("max(CASE WHEN _current THEN day END)").alias("days_elapsed"),
+        F.expr(
+            "min_by(monthly_budget, CASE WHEN _current THEN struct(src_file, line_no) END)"
+        ).alias("budget"),
+        F.expr("max(_anchor)").alias("_anchor"),
     )
 
-    late_rate = F.col("late_n").cast("double") / F.col("pay_n").cast("double")
-    # grouping_id: 1 = per vendor, 2 = per approver, 3 = grand total.
-    is_vendor_group = (F.col("_gid") == 1) & F.col("_vkey").isNotNull()
-    is_total = F.col("_gid") == 3
+
+def _vendor_fold(ledger: DataFrame, th: Thresholds) -> Column:
+    """Scalar ``struct(chronic_n, chronic_names, top, named_amt)`` from one
+    hash aggregate per vendor (counts and sums only, combined map-side),
+    folded by a global aggregate over one row per vendor."""
+    per = (
+        ledger.where("vendor_name IS NOT NULL")
+        .groupBy("vendor_name")
+        .agg(
+            F.expr(f"count_if({PAYMENT_SQL})").alias("pay_n"),
+            F.expr(f"count_if(coalesce({PAYMENT_SQL} AND on_time = 'No', false))").alias("late_n"),
+            F.expr(f"count_if({PAYMENT_SQL} AND on_time IS NOT NULL)").alias("answered_n"),
+            F.expr(f"count_if({VENDOR_SQL})").alias("vendor_n"),
+            F.expr(
+                f"coalesce(sum(CASE WHEN {VENDOR_SQL} THEN coalesce(amount_spent, {ZERO}) END), "
+                "CAST(0 AS DECIMAL(28,2)))"
+            ).alias("vendor_amt"),
+        )
+    )
     chronic = (
-        is_vendor_group
-        & (F.col("pay_n") > 0)
-        & (F.col("answered_n") >= th.chronic_min_n)
-        & (late_rate >= th.chronic_min_rate)
+        f"(pay_n > 0 AND answered_n >= {int(th.chronic_min_n)} "
+        f"AND try_divide(CAST(late_n AS DOUBLE), CAST(pay_n AS DOUBLE)) >= {float(th.chronic_min_rate)!r})"
     )
-    named = is_vendor_group & (F.col("vendor_n") > 0)
-    pct_whole = F.bround(late_rate * 100.0, 0).cast("bigint").cast("string")
-    folded_in = grouped.select(
-        "*",
-        F.when(chronic, late_rate).alias("_c_rate"),
-        F.when(chronic, F.col("_vkey")).alias("_c_name"),
-        F.when(chronic, F.concat(F.col("_vkey"), F.lit(" ("), pct_whole, F.lit("% late)"))).alias(
-            "_c_item"
-        ),
-        F.when(named, F.struct(F.col("_vkey").alias("vendor_name"), F.col("vendor_amt"))).alias(
-            "_named"
-        ),
-        F.when(named, F.struct((-F.col("vendor_amt")).alias("k"), F.col("_vkey"))).alias(
-            "_named_order"
-        ),
-        F.when((F.col("_gid") == 2) & F.col("_akey").isNotNull(), F.col("_akey")).alias("_appr"),
-        is_total.alias("_total"),
+    marked = per.selectExpr(
+        f"CASE WHEN {chronic} THEN CAST(late_n AS DOUBLE) / CAST(pay_n AS DOUBLE) END AS _c_rate",
+        f"CASE WHEN {chronic} THEN vendor_name END AS _c_name",
+        "vendor_n > 0 AS _named",
+        "vendor_name",
+        "vendor_amt",
+    ).selectExpr(
+        "_c_rate",
+        "_c_name",
+        "concat(_c_name, ' (', CAST(CAST(bround(_c_rate * 100.0, 0) AS BIGINT) AS STRING), "
+        "'% late)') AS _c_item",
+        "CASE WHEN _named THEN struct(vendor_name, vendor_amt) END AS _top",
+        "CASE WHEN _named THEN struct(-vendor_amt AS k, vendor_name) END AS _top_order",
+        "CASE WHEN _named THEN vendor_amt END AS _named_amt",
     )
-
-    def from_total(c: str) -> Column:
-        return F.max(F.when(F.col("_total"), F.col(c)))
-
-    folded = folded_in.agg(
-        *[
-            from_total(c).alias(c)
-            for c in (
-                "overdue_n",
-                "overdue_amt",
-                "upcoming_n",
-                "upcoming_amt",
-                "upcoming_names",
-                "missing_n",
-                "missing_amt",
-                "waiting_n",
-                "waiting_amt",
-                "vendor_n",
-                "vendor_amt",
-                "diverse_amt",
-                "local_n",
-                "days_elapsed",
-                "spent",
-            )
-        ],
-        F.max_by("budget", F.col("_total").cast("int")).alias("budget"),
-        F.expr("listagg(_appr, ', ') WITHIN GROUP (ORDER BY first_seen)").alias("approvers"),
-        F.count_if(F.col("_c_name").isNotNull()).alias("chronic_n"),
+    folded = marked.agg(
+        F.expr("count(_c_name)").alias("chronic_n"),
         F.expr(
             "listagg(_c_item, ', ') WITHIN GROUP (ORDER BY _c_rate DESC, _c_name ASC)"
         ).alias("chronic_names"),
-        F.min_by("_named", "_named_order").alias("top"),
-        F.sum(F.when(F.col("_named").isNotNull(), F.col("vendor_amt"))).alias("named_amt"),
-        F.max("_anchor").alias("_anchor"),
+        F.expr("min_by(_top, _top_order)").alias("top"),
+        F.expr("sum(_named_amt)").alias("named_amt"),
     )
+    return folded.select(F.struct("*")).scalar()
+
 
-    elapsed = F.col("days_elapsed")
-    dim = days_in_month(p_year, p_month)
-    projected = F.when(
-        elapsed.isNotNull() & (elapsed != 0), F.col("spent").cast("double") / elapsed * dim
-    ).otherwise(F.lit(0.0))
-    top_share = (
-        F.try_divide(
-            F.col("top.vendor_amt").cast("double"),
-            F.nullif(F.col("named_amt").cast("double"), F.lit(0.0)),
+def first_seen_approvers(ledger: DataFrame) -> Column:
+    """Scalar: distinct approvers of pending expenses, each placed where it
+    first appears in file order, comma separated. The pending filter runs
+    before grouping (and reaches the scan), so the grouped rows are few."""
+    firsts = (
+        ledger.where(
+            f"{EXPENSE_SQL} AND approval_status = 'Pending Review' AND approver IS NOT NULL"
         )
-        * 100.0
+        .groupBy("approver")
+        .agg(F.expr("min(struct(src_file, line_no))").alias("first_seen"))
+    )
+    return firsts.select(
+        F.expr("listagg(approver, ', ') WITHIN GROUP (ORDER BY first_seen)")
+    ).scalar()
+
+
+def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """One row holding every figure the rules read.
+
+    Four narrow passes, each an aggregate Spark can hash or run without
+    grouping keys: the as-of anchors (``calendar.anchors``), the global
+    totals, one hash aggregate per vendor (partial aggregation combines a
+    dominant vendor's rows map-side) and one per approver of the few pending
+    expenses. Every scalar is attached once, as a column, so each pass runs
+    once per plan.
+    """
+    anchored = ledger.withColumn("_anchor", anchors_value(ledger))
+    totals = _ledger_totals(anchored, th)
+    withs = totals.withColumn("_vendors", _vendor_fold(ledger, th)).withColumn(
+        "approvers", first_seen_approvers(ledger)
     )
-    return folded.select(
+    dim = "day(last_day(make_date(_anchor.year, _anchor.month, 1)))"
+    return withs.selectExpr(
         "overdue_n",
         "overdue_amt",
         "upcoming_n",
@@ -252,250 +207,189 @@ def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Dat
         "missing_amt",
         "waiting_n",
         "waiting_amt",
-        (
-            F.try_divide(
-                F.col("diverse_amt").cast("double"),
-                F.nullif(F.col("vendor_amt").cast("double"), F.lit(0.0)),
-            )
-            * 100.0
-        ).alias("diverse_pct"),
-        (
-            F.try_divide(
-                F.col("local_n").cast("double"),
-                F.nullif(F.col("vendor_n").cast("double"), F.lit(0.0)),
-            )
-            * 100.0
-        ).alias("local_pct"),
+        "try_divide(CAST(diverse_amt AS DOUBLE), nullif(CAST(vendor_amt AS DOUBLE), 0.0)) * 100.0"
+        " AS diverse_pct",
+        "try_divide(CAST(local_n AS DOUBLE), nullif(CAST(vendor_n AS DOUBLE), 0.0)) * 100.0"
+        " AS local_pct",
         "approvers",
-        F.when(
-            p_month.isNotNull(),
-            F.struct(
-                p_year.alias("year"),
-                p_month.alias("month"),
-                F.col("budget").alias("budget"),
-                projected.alias("projected"),
-            ),
-        ).alias("pace"),
-        F.struct(F.col("chronic_n").alias("n"), F.col("chronic_names").alias("names")).alias(
-            "chronic"
-        ),
-        F.when(
-            F.col("top").isNotNull(),
-            F.struct(F.col("top.vendor_name").alias("vendor_name"), top_share.alias("share_pct")),
-        ).alias("top_vendor"),
+        "CASE WHEN _anchor.month IS NOT NULL THEN named_struct("
+        "'year', _anchor.year, 'month', _anchor.month, 'budget', budget, 'projected', "
+        f"CASE WHEN days_elapsed IS NOT NULL AND days_elapsed != 0 "
+        f"THEN CAST(spent AS DOUBLE) / days_elapsed * {dim} ELSE 0.0 END) END AS pace",
+        "named_struct('n', _vendors.chronic_n, 'names', _vendors.chronic_names) AS chronic",
+        "CASE WHEN _vendors.top IS NOT NULL THEN named_struct("
+        "'vendor_name', _vendors.top.vendor_name, 'share_pct', "
+        "try_divide(CAST(_vendors.top.vendor_amt AS DOUBLE), "
+        "nullif(CAST(_vendors.named_amt AS DOUBLE), 0.0)) * 100.0) END AS top_vendor",
     )
 
 
 # --------------------------------------------------------------------------
-# Rules: each returns the alert struct, or null when the rule does not fire
+# Rules: each is a SQL expression giving the alert struct, or null when the
+# rule does not fire. Titles and details state the figures in plain words.
 # --------------------------------------------------------------------------
 
 
-def rule_overdue(s: DataFrame, th: Thresholds) -> Column:
-    n, amt = s["overdue_n"], s["overdue_amt"]
-    return F.when(
-        n > 0,
-        _alert(
-            "overdue",
-            "critical",
-            F.concat(n.cast("string"), F.lit(" overdue invoice(s)")),
-            F.concat(
-                format_money(amt),
-                F.lit(" is still pending past its due date; settle these first to protect "
-                      "vendor relationships and the on-time rate."),
-            ),
-            n=n,
-            amount=amt,
-        ),
-    )
-
-
-def rule_upcoming(s: DataFrame, th: Thresholds) -> Column:
-    n, amt, names = s["upcoming_n"], s["upcoming_amt"], s["upcoming_names"]
-    return F.when(
-        n > 0,
-        _alert(
-            "upcoming",
-            "warning",
-            F.concat(
-                n.cast("string"),
-                F.lit(f" payment(s) due within {th.upcoming_days} days"),
-            ),
-            F.concat(
-                format_money(amt),
-                F.lit(" owed to "),
-                F.coalesce(names, F.lit("unnamed vendors")),
-                F.lit("; schedule them now to stay on time."),
-            ),
-            n=n,
-            amount=amt,
-            subjects=names,
-        ),
-    )
-
-
-def rule_missing_receipts(s: DataFrame, th: Thresholds) -> Column:
-    n, amt = s["missing_n"], s["missing_amt"]
-    tier = F.when(amt > F.lit(th.receipts_critical_over), F.lit("critical")).otherwise(
-        F.lit("warning")
-    )
-    return F.when(
-        n > 0,
-        _alert(
-            "missing_receipts",
-            tier,
-            F.concat(n.cast("string"), F.lit(" expense(s) without a receipt")),
-            F.concat(
-                format_money(amt),
-                F.lit(" of spend lacks the documentation an auditor or grant reviewer "
-                      "will ask for."),
-            ),
-            n=n,
-            amount=amt,
-        ),
+def _alert_sql(
+    rule_id: str,
+    tier: str,
+    title: str,
+    detail: str,
+    n: str = "NULL",
+    amount: str = "NULL",
+    value: str = "NULL",
+    value2: str = "NULL",
+    subjects: str = "NULL",
+) -> str:
+    """SQL for one alert struct; ``tier`` is a SQL expression."""
+    rank = " ".join(f"WHEN '{t}' THEN {r}" for t, r in TIERS)
+    return (
+        "named_struct("
+        f"'rule_id', '{rule_id}', "
+        f"'rule_order', CAST({RULES.index(rule_id) + 1} AS INT), "
+        f"'tier', {tier}, "
+        f"'tier_rank', CAST(CASE {tier} {rank} END AS INT), "
+        f"'title', {title}, "
+        f"'detail', {detail}, "
+        f"'n', CAST({n} AS BIGINT), "
+        f"'amount', CAST({amount} AS DECIMAL(28,2)), "
+        f"'value', CAST({value} AS DOUBLE), "
+        f"'value2', CAST({value2} AS DOUBLE), "
+        f"'subjects', CAST({subjects} AS STRING))"
     )
 
 
-def rule_approval_backlog(s: DataFrame, th: Thresholds) -> Column:
-    n, amt, who = s["waiting_n"], s["waiting_amt"], s["approvers"]
-    return F.when(
-        n > 0,
-        _alert(
-            "approval_backlog",
-            "warning",
-            F.concat(n.cast("string"), F.lit(" expense(s) awaiting approval")),
-            F.concat(
-                format_money(amt),
-                F.lit(" is waiting on "),
-                F.coalesce(who, F.lit("unassigned approvers")),
-                F.lit("; follow up to clear the queue."),
-            ),
-            n=n,
-            amount=amt,
-            subjects=who,
-        ),
+def rule_overdue(th: Thresholds) -> str:
+    return "CASE WHEN overdue_n > 0 THEN " + _alert_sql(
+        "overdue",
+        "'critical'",
+        "concat(CAST(overdue_n AS STRING), ' overdue invoice(s)')",
+        f"concat({_money('overdue_amt')}, ' is still pending past its due date; settle these "
+        "first to protect vendor relationships and the on-time rate.')",
+        n="overdue_n",
+        amount="overdue_amt",
+    ) + " END"
+
+
+def rule_upcoming(th: Thresholds) -> str:
+    return "CASE WHEN upcoming_n > 0 THEN " + _alert_sql(
+        "upcoming",
+        "'warning'",
+        f"concat(CAST(upcoming_n AS STRING), ' payment(s) due within {int(th.upcoming_days)} days')",
+        f"concat({_money('upcoming_amt')}, ' owed to ', coalesce(upcoming_names, "
+        "'unnamed vendors'), '; schedule them now to stay on time.')",
+        n="upcoming_n",
+        amount="upcoming_amt",
+        subjects="upcoming_names",
+    ) + " END"
+
+
+def rule_missing_receipts(th: Thresholds) -> str:
+    tier = (
+        f"(CASE WHEN missing_amt > {float(th.receipts_critical_over)!r} THEN 'critical' "
+        "ELSE 'warning' END)"
     )
-
-
-def rule_budget_pace(s: DataFrame, th: Thresholds) -> Column:
-    p = s["pace"]
-    budget, projected = p.getField("budget"), p.getField("projected")
-    name = month_name(p.getField("month"))
-    return F.when(
-        budget.isNotNull() & (projected > budget.cast("double")),
-        _alert(
+    return "CASE WHEN missing_n > 0 THEN " + _alert_sql(
+        "missing_receipts",
+        tier,
+        "concat(CAST(missing_n AS STRING), ' expense(s) without a receipt')",
+        f"concat({_money('missing_amt')}, ' of spend lacks the documentation an auditor or "
+        "grant reviewer will ask for.')",
+        n="missing_n",
+        amount="missing_amt",
+    ) + " END"
+
+
+def rule_approval_backlog(th: Thresholds) -> str:
+    return "CASE WHEN waiting_n > 0 THEN " + _alert_sql(
+        "approval_backlog",
+        "'warning'",
+        "concat(CAST(waiting_n AS STRING), ' expense(s) awaiting approval')",
+        f"concat({_money('waiting_amt')}, ' is waiting on ', coalesce(approvers, "
+        "'unassigned approvers'), '; follow up to clear the queue.')",
+        n="waiting_n",
+        amount="waiting_amt",
+        subjects="approvers",
+    ) + " END"
+
+
+def rule_budget_pace(th: Thresholds) -> str:
+    name = f"try_element_at({MONTHS_SQL}, pace.month)"
+    return (
+        "CASE WHEN pace.budget IS NOT NULL AND pace.projected > CAST(pace.budget AS DOUBLE) THEN "
+        + _alert_sql(
             "budget_pace",
-            "critical",
-            F.lit("On pace to exceed the monthly budget"),
-            F.concat(
-                F.lit("At the current rate of spending, "),
-                name,
-                F.lit(" ends near "),
-                format_money(projected),
-                F.lit(" against a budget of "),
-                format_money(budget),
-                F.lit("."),
-            ),
-            amount=budget,
-            value=projected,
+            "'critical'",
+            "'On pace to exceed the monthly budget'",
+            f"concat('At the current rate of spending, ', {name}, ' ends near ', "
+            f"{_money('pace.projected')}, ' against a budget of ', {_money('pace.budget')}, '.')",
+            amount="pace.budget",
+            value="pace.projected",
             subjects=name,
-        ),
-    )
-
-
-def rule_chronic_late(s: DataFrame, th: Thresholds) -> Column:
-    c = s["chronic"]
-    n, names = c.getField("n"), c.getField("names")
-    return F.when(
-        n > 0,
-        _alert(
-            "chronic_late",
-            "warning",
-            F.concat(n.cast("string"), F.lit(" vendor(s) chronically paid late")),
-            F.concat(
-                names,
-                F.lit("; tightening payables timing protects these relationships and any "
-                      "early-payment discounts."),
-            ),
-            n=n,
-            subjects=names,
-        ),
-    )
-
-
-def rule_concentration(s: DataFrame, th: Thresholds) -> Column:
-    t = s["top_vendor"]
-    vendor, share = t.getField("vendor_name"), t.getField("share_pct")
-    return F.when(
-        share > F.lit(float(th.concentration_over_pct)),
-        _alert(
-            "concentration",
-            "recommendation",
-            F.lit("Vendor concentration risk"),
-            F.concat(
-                vendor,
-                F.lit(" receives "),
-                pct_text(share),
-                F.lit(" of named-vendor spend; a disruption there would hit hard, so line "
-                      "up a backup supplier."),
-            ),
-            value=share,
-            subjects=vendor,
-        ),
+        )
+        + " END"
     )
 
 
-def _strength_fires(s: DataFrame, th: Thresholds) -> Column:
-    d, loc = s["diverse_pct"], s["local_pct"]
+def rule_chronic_late(th: Thresholds) -> str:
+    return "CASE WHEN chronic.n > 0 THEN " + _alert_sql(
+        "chronic_late",
+        "'warning'",
+        "concat(CAST(chronic.n AS STRING), ' vendor(s) chronically paid late')",
+        "concat(chronic.names, '; tightening payables timing protects these relationships "
+        "and any early-payment discounts.')",
+        n="chronic.n",
+        subjects="chronic.names",
+    ) + " END"
+
+
+def rule_concentration(th: Thresholds) -> str:
+    return f"CASE WHEN top_vendor.share_pct > {float(th.concentration_over_pct)!r} THEN " + _alert_sql(
+        "concentration",
+        "'recommendation'",
+        "'Vendor concentration risk'",
+        f"concat(top_vendor.vendor_name, ' receives ', {_pct('top_vendor.share_pct')}, "
+        "' of named-vendor spend; a disruption there would hit hard, so line up a backup "
+        "supplier.')",
+        value="top_vendor.share_pct",
+        subjects="top_vendor.vendor_name",
+    ) + " END"
+
+
+def _strength_sql(th: Thresholds) -> str:
     return (
-        d.isNotNull()
-        & loc.isNotNull()
-        & (d >= F.lit(float(th.strength_diverse_pct)))
-        & (loc >= F.lit(float(th.strength_local_pct)))
+        f"(diverse_pct IS NOT NULL AND local_pct IS NOT NULL "
+        f"AND diverse_pct >= {float(th.strength_diverse_pct)!r} "
+        f"AND local_pct >= {float(th.strength_local_pct)!r})"
     )
 
 
-def rule_diversity_strength(s: DataFrame, th: Thresholds) -> Column:
-    d, loc = s["diverse_pct"], s["local_pct"]
-    return F.when(
-        _strength_fires(s, th),
-        _alert(
-            "diversity_strength",
-            "strength",
-            F.lit("Strong local and diverse vendor spend"),
-            F.concat(
-                pct_text(loc),
-                F.lit(" of vendor transactions are local and "),
-                pct_text(d),
-                F.lit(" of vendor spend goes to diverse-owned vendors; worth citing in bid "
-                      "packets and grant applications."),
-            ),
-            value=d,
-            value2=loc,
-        ),
-    )
+def rule_diversity_strength(th: Thresholds) -> str:
+    return f"CASE WHEN {_strength_sql(th)} THEN " + _alert_sql(
+        "diversity_strength",
+        "'strength'",
+        "'Strong local and diverse vendor spend'",
+        f"concat({_pct('local_pct')}, ' of vendor transactions are local and ', "
+        f"{_pct('diverse_pct')}, ' of vendor spend goes to diverse-owned vendors; worth "
+        "citing in bid packets and grant applications.')",
+        value="diverse_pct",
+        value2="local_pct",
+    ) + " END"
 
 
-def rule_diversity_gap(s: DataFrame, th: Thresholds) -> Column:
-    d = s["diverse_pct"]
-    return F.when(
-        ~F.coalesce(_strength_fires(s, th), F.lit(False))
-        & d.isNotNull()
-        & (d < F.lit(float(th.gap_under_pct))),
-        _alert(
+def rule_diversity_gap(th: Thresholds) -> str:
+    return (
+        f"CASE WHEN NOT coalesce({_strength_sql(th)}, false) AND diverse_pct IS NOT NULL "
+        f"AND diverse_pct < {float(th.gap_under_pct)!r} THEN "
+        + _alert_sql(
             "diversity_gap",
-            "recommendation",
-            F.lit("Diverse vendor spend below common set-aside floors"),
-            F.concat(
-                F.lit("Only "),
-                pct_text(d),
-                F.lit(
-                    " of vendor spend goes to diverse-owned vendors; many set-aside programs "
-                    f"expect at least {_num(th.gap_under_pct)}%."
-                ),
-            ),
-            value=d,
-        ),
+            "'recommendation'",
+            "'Diverse vendor spend below common set-aside floors'",
+            f"concat('Only ', {_pct('diverse_pct')}, ' of vendor spend goes to diverse-owned "
+            f"vendors; many set-aside programs expect at least {_num(th.gap_under_pct)}%.')",
+            value="diverse_pct",
+        )
+        + " END"
     )
 
 
@@ -513,9 +407,8 @@ RULE_BUILDERS = {
 
 
 def _expand(summary: DataFrame, rules: tuple[str, ...], th: Thresholds) -> DataFrame:
-    structs = [RULE_BUILDERS[r](summary, th) for r in rules]
-    fired = F.filter(F.array(*structs), lambda a: a.isNotNull())
-    return summary.select(F.inline(fired)).select(*ALERT_COLUMNS)
+    structs = ", ".join(RULE_BUILDERS[r](th) for r in rules)
+    return summary.selectExpr(f"inline(filter(array({structs}), a -> a IS NOT NULL))")
 
 
 def evaluate_rule(

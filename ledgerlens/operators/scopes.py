@@ -9,39 +9,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import ne
+# Scope predicates as Spark SQL: ``a <=> b`` is null-safe equality, so a null
+# is never Not Applicable and stays in scope. They are also used inside larger
+# SQL expressions (see the alert rules).
+EXPENSE_SQL = "NOT (categorization_status <=> 'Not Applicable')"
+PAYMENT_SQL = "NOT (payment_status <=> 'Not Applicable')"
+VENDOR_SQL = "NOT (vendor_name <=> 'Not Applicable')"
+OWNERSHIP_SQL = "NOT (ownership <=> 'Not Applicable')"
+# Vendor rows whose ownership is a class other than NA or Not Disclosed; null
+# and unknown labels count as diverse.
+DIVERSE_SQL = (
+    f"({VENDOR_SQL} AND NOT (ownership <=> 'Not Applicable') "
+    "AND NOT (ownership <=> 'Not Disclosed'))"
+)
+# Expense rows for which a receipt is expected.
+RECEIPT_SQL = f"({EXPENSE_SQL} AND NOT (receipt_attached <=> 'Not Applicable'))"
 
 
 def is_expense() -> Column:
-    return ne("categorization_status", "Not Applicable")
+    return F.expr(EXPENSE_SQL)
 
 
 def is_payment() -> Column:
-    return ne("payment_status", "Not Applicable")
+    return F.expr(PAYMENT_SQL)
 
 
 def is_vendor() -> Column:
-    return ne("vendor_name", "Not Applicable")
+    return F.expr(VENDOR_SQL)
 
 
 def is_ownership() -> Column:
-    return ne("ownership", "Not Applicable")
+    return F.expr(OWNERSHIP_SQL)
 
 
 def is_diverse() -> Column:
-    """Vendor rows whose ownership is a class other than NA or Not Disclosed;
-    null and unknown labels count as diverse."""
-    return is_vendor() & ne("ownership", "Not Applicable") & ne("ownership", "Not Disclosed")
+    return F.expr(DIVERSE_SQL)
 
 
 def is_receipt() -> Column:
-    """Expense rows for which a receipt is expected."""
-    return is_expense() & ne("receipt_attached", "Not Applicable")
+    return F.expr(RECEIPT_SQL)
 
 
 def is_named_vendor() -> Column:
     """Vendor rows that also carry a name (grouping drops null keys)."""
-    return F.col("vendor_name").isNotNull() & is_vendor()
+    return F.expr(f"vendor_name IS NOT NULL AND {VENDOR_SQL}")
 
 
 def expense_scope(ledger: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ JOBS = sorted(
     if f.__module__ == jobs.__name__ and not n.startswith("_") and n not in WRITERS
 )
 # Row listings number the ledger (two passes) and may read the as-of anchors
-# (one more); the alert feed reads the ledger twice.
-MAX_SCANS = {"ranked_alerts": 2, "active_alerts": 2, "alert_tier_counts": 2}
+# (one more); the alert feed reads it in four narrow aggregate passes.
+MAX_SCANS = {"ranked_alerts": 4, "active_alerts": 4, "alert_tier_counts": 4}
 
 
 def _plan(spark, name):
