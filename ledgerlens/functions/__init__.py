@@ -1,13 +1,16 @@
 """Column expressions shared by the ledger operators."""
 
 from ledgerlens.functions.columns import (
+    add_days,
     days_in_month,
     file_order,
     format_delta,
     format_money,
     format_pct,
+    format_report_date,
     grade,
     is_na,
+    join_ordered,
     month_name,
     ne,
     null_if_missing,
@@ -18,13 +21,16 @@ from ledgerlens.functions.columns import (
 )
 
 __all__ = [
+    "add_days",
     "days_in_month",
     "file_order",
     "format_delta",
     "format_money",
     "format_pct",
+    "format_report_date",
     "grade",
     "is_na",
+    "join_ordered",
     "month_name",
     "ne",
     "null_if_missing",

@@ -67,6 +67,11 @@ def parse_date_or_null(c: str | Column) -> Column:
     return F.try_to_date(_col(c), DATE_PATTERN)
 
 
+def add_days(d: str | Column, n: int | Column) -> Column:
+    """Date offset by whole days."""
+    return F.date_add(_col(d), n)
+
+
 def days_in_month(year: str | Column, month: str | Column) -> Column:
     """Length of the month, leap years counted."""
     return F.dayofmonth(F.last_day(F.make_date(_col(year), _col(month), F.lit(1))))
@@ -118,3 +123,16 @@ def file_order() -> Column:
     over ``row_seq`` without numbering the ledger first.
     """
     return F.struct(F.col("src_file"), F.col("line_no"))
+
+
+def join_ordered(value: str, *order: str, sep: str = ", ") -> Column:
+    """Aggregate: ``value`` texts joined by ``sep`` in the order of the
+    ``order`` columns (SQL ``listagg ... WITHIN GROUP``); nulls are skipped and
+    an empty group gives null. Names are SQL column names or expressions."""
+    keys = ", ".join(order)
+    return F.expr(f"listagg({value}, '{sep}') WITHIN GROUP (ORDER BY {keys})")
+
+
+def format_report_date(d: str | Column) -> Column:
+    """``February 05, 2024``: full month name, two-digit day, four-digit year."""
+    return F.date_format(_col(d), "MMMM dd, yyyy")

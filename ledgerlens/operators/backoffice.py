@@ -6,11 +6,12 @@ the bookkeeping system; these jobs measure them, they do not re-detect them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import ne, pct
 from ledgerlens.operators.scopes import is_expense, is_receipt
+from ledgerlens.operators.vendors import with_share
 
 
 def review_count(ledger: DataFrame) -> DataFrame:
@@ -70,10 +71,7 @@ def _frequencies(ledger: DataFrame, column: str) -> DataFrame:
 def approval_breakdown(ledger: DataFrame) -> DataFrame:
     """Expense count and share per approval status, most frequent first."""
     counts = _frequencies(ledger, "approval_status")
-    share = F.try_divide(
-        F.col("n").cast("double"), F.sum("n").over(Window.partitionBy()).cast("double")
-    ) * 100.0
-    return counts.withColumn("share_pct", share).orderBy(F.desc("n"), F.asc("approval_status"))
+    return with_share(counts, "n").orderBy(F.desc("n"), F.asc("approval_status"))
 
 
 def workflow_paths(ledger: DataFrame) -> DataFrame:

@@ -18,6 +18,12 @@ def as_of_value(ledger: DataFrame) -> Column:
     return ledger.select(F.max("txn_date")).scalar()
 
 
+def with_as_of(ledger: DataFrame) -> DataFrame:
+    """The ledger with an ``as_of`` column: its latest transaction date,
+    attached once as a scalar subquery rather than joined."""
+    return ledger.withColumn("as_of", as_of_value(ledger))
+
+
 def as_of_date(ledger: DataFrame) -> DataFrame:
     """One row: ``as_of``, null for an empty ledger."""
     return ledger.agg(F.max("txn_date").alias("as_of"))

@@ -117,15 +117,15 @@ def avg_days_late_expr():
     return F.avg(F.when(is_payment() & (F.col("on_time") == "No"), F.col("days_to_pay")))
 
 
-def _with_share(counts: DataFrame, value: str) -> DataFrame:
-    # The window runs over the few aggregated rows, never over ledger rows.
+def with_share(breakdown: DataFrame, value: str) -> DataFrame:
+    """Add ``share_pct``: each group's ``value`` as a percent of the total over
+    all groups, null when that total is 0. Meant for aggregated breakdowns
+    (a handful of rows); the window never runs over ledger rows."""
     everything = Window.partitionBy()
-    return counts.withColumn(
+    total_value = F.sum(value).over(everything).cast("double")
+    return breakdown.withColumn(
         "share_pct",
-        F.try_divide(
-            F.col(value).cast("double"), F.sum(value).over(everything).cast("double")
-        )
-        * 100.0,
+        F.try_divide(F.col(value).cast("double"), F.nullif(total_value, F.lit(0.0))) * 100.0,
     )
 
 
@@ -136,7 +136,7 @@ def payment_status_breakdown(ledger: DataFrame) -> DataFrame:
         .groupBy("payment_status")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    return _with_share(counts, "n").orderBy(F.desc("n"), F.asc("payment_status"))
+    return with_share(counts, "n").orderBy(F.desc("n"), F.asc("payment_status"))
 
 
 def spend_by_ownership(ledger: DataFrame) -> DataFrame:
@@ -146,12 +146,7 @@ def spend_by_ownership(ledger: DataFrame) -> DataFrame:
         .groupBy("ownership")
         .agg(total("amount_spent").alias("amount_spent"))
     )
-    everything = Window.partitionBy()
-    allspend = F.sum("amount_spent").over(everything).cast("double")
-    return sums.withColumn(
-        "share_pct",
-        F.try_divide(F.col("amount_spent").cast("double"), F.nullif(allspend, F.lit(0.0))) * 100.0,
-    )
+    return with_share(sums, "amount_spent")
 
 
 def vendor_spend(ledger: DataFrame) -> DataFrame:

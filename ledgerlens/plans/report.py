@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import DEFAULT_THRESHOLDS, Thresholds
+from ledgerlens.functions.columns import format_report_date
 from ledgerlens.operators.alerts import active_alerts, alert_feed
 from ledgerlens.operators.backoffice import review_count
 from ledgerlens.operators.listings import flagged_sample
@@ -30,7 +31,7 @@ def report_header(
     alerts_n = alerts.select(F.count(F.lit(1))).scalar()
     return spark.range(1).select(
         date_col.cast("date").alias("report_date"),
-        F.concat(F.lit("Compliance Report · "), F.date_format(date_col, "MMMM dd, yyyy")).alias(
+        F.concat(F.lit("Compliance Report · "), format_report_date(date_col)).alias(
             "report_title"
         ),
         as_of.alias("as_of"),
