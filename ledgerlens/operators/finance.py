@@ -35,18 +35,29 @@ def daily_summary(ledger: DataFrame) -> DataFrame:
     """Per stored day: revenue and spend sums and the closing balance.
 
     The closing balance is the non-null ``budget_remaining`` of the day's last
-    row in file order; balances are never summed.
+    row in file order; balances are never summed. Two aggregation levels keep
+    the large one hash-based: per (day, export file) the balance at the
+    largest line number (a numeric ordering), then per day the balance of the
+    last file (by name) that has one, over one small row per day and file.
     """
     bal = F.col("budget_remaining")
-    return (
+    per_file = (
         _periods(ledger, ("year", "month", "day"))
-        .groupBy("year", "month", "day")
+        .groupBy("year", "month", "day", "src_file")
         .agg(
             total("revenue").alias("revenue"),
             total("amount_spent").alias("amount_spent"),
-            F.max_by(bal, F.when(bal.isNotNull(), file_order())).alias("budget_remaining"),
+            F.max_by(bal, F.when(bal.isNotNull(), F.col("line_no"))).alias("_bal"),
         )
     )
+    file_bal = F.col("_bal")
+    return per_file.groupBy("year", "month", "day").agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.sum("amount_spent").cast("decimal(28,2)").alias("amount_spent"),
+        F.max_by(file_bal, F.when(file_bal.isNotNull(), F.col("src_file"))).alias(
+            "budget_remaining"
+        ),
+    )
 
 
 def _with_deltas(daily: DataFrame) -> DataFrame:
