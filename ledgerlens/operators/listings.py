@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.columns import ne
 from ledgerlens.operators.calendar import as_of_value, in_current_period
 from ledgerlens.operators.scopes import is_expense, is_payment
+from ledgerlens.sources.ledger import first_rows_numbered
 
 INVOICE_COLUMNS = ("row_seq", "txn_id", "vendor_name", "due_date", "amount_spent")
 
@@ -78,17 +79,16 @@ def review_queue(numbered: DataFrame) -> DataFrame:
     )
 
 
-def flagged_sample(numbered: DataFrame, k: int = 20) -> DataFrame:
+def flagged_sample(ledger: DataFrame, k: int = 20) -> DataFrame:
     """The first ``k`` review rows in file order, numbered 1..k.
 
-    ``orderBy().limit()`` runs as a distributed top-k; the window that adds
-    ``position`` only ever sees those k rows.
+    Takes the typed ledger (numbered or not): only the few line blocks that
+    hold the first ``k`` review rows are numbered, so listing twenty rows
+    never shuffles the whole ledger. The window adding ``position`` sees k rows.
     """
-    first = (
-        numbered.where(F.col("review_required") == "Yes")
-        .select("row_seq", "txn_id", "txn_date", "vendor_name", "amount_spent")
-        .orderBy("row_seq")
-        .limit(k)
+    source = ledger.drop("row_seq") if "row_seq" in ledger.columns else ledger
+    first = first_rows_numbered(source, "review_required = 'Yes'", k).select(
+        "row_seq", "txn_id", "txn_date", "vendor_name", "amount_spent"
     )
     return first.select(
         F.row_number().over(Window.orderBy("row_seq")).cast("int").alias("position"),

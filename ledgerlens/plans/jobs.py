@@ -110,7 +110,7 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flagged_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.flagged_sample(_numbered(spark, data_dir)[1], TH.flagged_sample_k)
+    return listings.flagged_sample(_ledger(spark, data_dir), TH.flagged_sample_k)
 
 
 def compliance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,9 +340,7 @@ def compliance_report(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     (``compliance_report/<section>``) and return the written header."""
     t = read_tables(spark, data_dir)
     ledger = load_ledger(t.rows, t.files)
-    sections = report.compliance_report(
-        spark, ledger, number_rows(ledger), t.alert_tiers, t.scorecard_floors
-    )
+    sections = report.compliance_report(spark, ledger, t.alert_tiers, t.scorecard_floors)
     out = f"{warehouse_dir(spark)}/compliance_report"
     report.write_report(sections, out, fmt)
     return getattr(spark.read, fmt)(f"{out}/header") if fmt != "csv" else spark.read.option(

@@ -43,7 +43,6 @@ def report_header(
 def compliance_report(
     spark: SparkSession,
     ledger: DataFrame,
-    numbered: DataFrame,
     alert_tiers: DataFrame,
     floors: DataFrame,
     report_date: dt.date | None = None,
@@ -55,7 +54,7 @@ def compliance_report(
         "header": report_header(spark, ledger, alerts, report_date),
         "scorecard": compliance_scorecard(ledger, floors),
         "alerts": alerts,
-        "flagged": flagged_sample(numbered, th.flagged_sample_k),
+        "flagged": flagged_sample(ledger, th.flagged_sample_k),
     }
 
 

@@ -86,35 +86,69 @@ def load_ledger(rows: DataFrame, files: DataFrame) -> DataFrame:
     return type_ledger(kept)
 
 
-def number_rows(ledger: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
-    """Add ``row_seq``: the 1-based rank by ``src_file`` (binary order), then
-    ``line_no``. Copies of one record get consecutive numbers.
+def _with_block(ledger: DataFrame, block: int) -> DataFrame:
+    return ledger.withColumn("_blk", F.floor(F.col("line_no") / F.lit(block)).cast("bigint"))
 
-    Deterministic and skew-proof: each file's lines are cut into blocks of
-    ``block`` consecutive line numbers. Block sizes are counted with partial
-    aggregation (one small row per block), a prefix sum over that block table
-    gives each block's starting offset, and each block is numbered by its own
-    window partition. A huge export spans many blocks, so no task holds more
-    than one block of rows; no range sampling is involved, so recomputing a
-    lost partition yields the same numbers. The only unpartitioned step runs
-    over the block table, about one row per 65,536 ledger rows plus one per
-    export file.
-    """
-    blk = F.floor(F.col("line_no") / F.lit(block)).cast("bigint")
-    with_blk = ledger.withColumn("_blk", blk)
 
-    sizes = with_blk.groupBy("src_file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+def block_offsets(ledger: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
+    """Rows before each block of ``block`` consecutive line numbers of a file,
+    in file order: ``(src_file, _blk, _off)``. Block sizes come from a narrow
+    aggregate combined map-side; the prefix sum runs over the block table,
+    about one row per ``block`` ledger rows plus one per export file."""
+    sizes = _with_block(ledger.select("src_file", "line_no"), block).groupBy("src_file", "_blk").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     before = Window.orderBy("src_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
+    return sizes.select(
         "src_file", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")
     )
 
+
+def _number_blocks(rows: DataFrame, offsets: DataFrame, columns: list[str]) -> DataFrame:
     in_block = Window.partitionBy("src_file", "_blk").orderBy("line_no")
-    numbered = with_blk.withColumn("_rn", F.row_number().over(in_block))
+    numbered = rows.withColumn("_rn", F.row_number().over(in_block))
     out = numbered.join(offsets, ["src_file", "_blk"]).withColumn(
         "row_seq", (F.col("_off") + F.col("_rn")).cast("bigint")
     )
-    return out.select("row_seq", *[c for c in ledger.columns if c != "row_seq"])
+    return out.select("row_seq", *[c for c in columns if c != "row_seq"])
+
+
+def number_rows(ledger: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
+    """Add ``row_seq``: the 1-based rank by ``src_file`` (binary order), then
+    ``line_no``. Copies of one record get consecutive numbers.
+
+    Deterministic and skew-proof: each file's lines are cut into blocks of
+    ``block`` consecutive line numbers; ``block_offsets`` gives each block's
+    starting position and each block is numbered by its own window
+    partition. A huge export spans many blocks, so no task holds more than
+    one block of rows; no range sampling is involved, so recomputing a lost
+    partition yields the same numbers.
+    """
+    rows = _with_block(ledger, block)
+    return _number_blocks(rows, block_offsets(ledger, block), ledger.columns)
+
+
+def first_rows_numbered(
+    ledger: DataFrame, condition: str, k: int, block: int = ROW_BLOCK
+) -> DataFrame:
+    """The first ``k`` rows (file order) meeting the SQL ``condition``, with
+    their exact ``row_seq``, without numbering the whole ledger.
+
+    A distributed top-k finds the keys of those rows; only the line blocks
+    holding them are numbered (at most ``k`` blocks), using offsets from the
+    narrow block-size table. Copies of a picked record share its block, so
+    every row the answer needs is among the numbered ones.
+    """
+    picked = (
+        ledger.where(condition)
+        .select("src_file", "line_no")
+        .orderBy("src_file", "line_no")
+        .limit(k)
+    )
+    blocks = _with_block(picked, block).select("src_file", "_blk").distinct()
+    rows = _with_block(ledger, block).join(blocks, ["src_file", "_blk"], "left_semi")
+    numbered = _number_blocks(rows, block_offsets(ledger, block), ledger.columns)
+    return numbered.where(condition).orderBy("row_seq").limit(k)
 
 
 def unparsed_due_dates(rows: DataFrame, files: DataFrame) -> DataFrame:

@@ -53,3 +53,14 @@ def test_plan_has_no_unpartitioned_window_over_rows(spark):
     for line in plan.splitlines():
         if "SinglePartition" in line:
             assert "payload" not in line
+
+
+def test_first_rows_numbered_matches_full_numbering(spark):
+    from ledgerlens.sources.ledger import first_rows_numbered
+
+    rows = [(f"f{i % 4}.csv", i // 4 + 1, "x" if i % 7 == 0 else "y") for i in range(400)]
+    rows += [rows[7], rows[7]]  # copies of a picked record
+    df = spark.createDataFrame(rows, SCHEMA)
+    full = number_rows(df, block=5).where("payload = 'x'").orderBy("row_seq").limit(9).collect()
+    fast = first_rows_numbered(df, "payload = 'x'", 9, block=5).collect()
+    assert [tuple(r) for r in fast] == [tuple(r) for r in full]

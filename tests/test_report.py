@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from ledgerlens.plans import ingest, report
-from ledgerlens.sources.ledger import load_ledger, number_rows
+from ledgerlens.sources.ledger import load_ledger
 from tests.golden import ledger_frames
 
 
@@ -30,7 +30,7 @@ def test_report_sections_round_trip(spark, golden, scratch_dir, fmt):
     rows, files, tiers, floors = golden
     ledger = load_ledger(rows, files)
     sections = report.compliance_report(
-        spark, ledger, number_rows(ledger), tiers, floors, report_date=dt.date(2024, 2, 5)
+        spark, ledger, tiers, floors, report_date=dt.date(2024, 2, 5)
     )
     out = str(scratch_dir / f"report-{fmt}")
     report.write_report(sections, out, fmt)
