@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import ne
 from ledgerlens.operators.calendar import as_of_value, in_current_period
 from ledgerlens.operators.scopes import is_expense, is_payment
 from ledgerlens.sources.ledger import first_rows_numbered
@@ -133,6 +132,3 @@ def current_month_slice(numbered: DataFrame, ledger: DataFrame) -> DataFrame:
     """``month_slice`` of the ledger's current period."""
     return in_current_period(numbered, ledger).select(*SLICE_COLUMNS)
 
-
-def not_pending_review() -> Column:
-    return ne("approval_status", "Pending Review")
