@@ -188,3 +188,50 @@ def budget_pace(ledger: DataFrame, pool_years: bool = False) -> DataFrame:
         F.col("spent").cast("decimal(28,2)").alias("spent"),
         projected.cast("double").alias("projected"),
     )
+
+
+def budget_variance_by_month(ledger: DataFrame) -> DataFrame:
+    """Budget against actual spend per stored (year, month).
+
+    ``budget`` is the month's first non-null figure in file order (exports
+    sometimes leave the first row's budget blank), ``spent`` sums spend,
+    ``variance`` is
+    budget - spent (positive: under budget), ``variance_pct`` its share of
+    the budget, and ``closing_balance`` the month's last non-null supplied
+    balance in file order. Per (month, file) first, hash-based, then per
+    month over that small table.
+    """
+    bal = F.col("budget_remaining")
+    per_file = (
+        _periods(ledger, PERIOD)
+        .groupBy("year", "month", "src_file")
+        .agg(
+            total("amount_spent").alias("spent"),
+            F.min_by(
+                "monthly_budget", F.when(F.col("monthly_budget").isNotNull(), F.col("line_no"))
+            ).alias("_first_budget"),
+            F.max_by(bal, F.when(bal.isNotNull(), F.col("line_no"))).alias("_last_bal"),
+        )
+    )
+    last = F.col("_last_bal")
+    monthly = per_file.groupBy("year", "month").agg(
+        F.min_by(
+            "_first_budget", F.when(F.col("_first_budget").isNotNull(), F.col("src_file"))
+        ).alias("budget"),
+        F.sum("spent").cast("decimal(28,2)").alias("spent"),
+        F.max_by(last, F.when(last.isNotNull(), F.col("src_file"))).alias("closing_balance"),
+    )
+    variance = (F.col("budget") - F.col("spent")).cast("decimal(28,2)")
+    return monthly.select(
+        "year",
+        "month",
+        month_name("month").alias("month_name"),
+        F.col("budget").cast("decimal(18,2)").alias("budget"),
+        "spent",
+        variance.alias("variance"),
+        (
+            F.try_divide(variance.cast("double"), F.nullif(F.col("budget").cast("double"), F.lit(0.0)))
+            * 100.0
+        ).alias("variance_pct"),
+        F.col("closing_balance").cast("decimal(18,2)").alias("closing_balance"),
+    )

@@ -205,3 +205,24 @@ def late_rate_quantiles(
         ),
         "vendors_n",
     )
+
+
+def ownership_payment_fairness(ledger: DataFrame) -> DataFrame:
+    """Payment reliability per ownership class: are diverse-owned vendors paid
+    as promptly as others? Over payment rows with a non-null ownership text
+    (exact), per class: payments ``n``, ``on_time_pct`` (on-time ``Yes``, all
+    payment rows in the divisor, as the headline rate), ``late_pct`` (on-time
+    ``No``), ``avg_days_to_pay`` over non-null answers and ``amount_spent``.
+    Largest class first."""
+    rows = ledger.where(is_payment() & F.col("ownership").isNotNull())
+    return (
+        rows.groupBy("ownership")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            pct(F.col("on_time") == "Yes").alias("on_time_pct"),
+            pct(F.col("on_time") == "No").alias("late_pct"),
+            F.avg("days_to_pay").alias("avg_days_to_pay"),
+            total("amount_spent").alias("amount_spent"),
+        )
+        .orderBy(F.desc("n"), F.asc("ownership"))
+    )

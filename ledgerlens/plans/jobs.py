@@ -346,3 +346,14 @@ def compliance_report(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     return getattr(spark.read, fmt)(f"{out}/header") if fmt != "csv" else spark.read.option(
         "header", True
     ).csv(f"{out}/header")
+
+
+# ---- further fairness and budget views -------------------------------------
+
+
+def ownership_payment_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendors.ownership_payment_fairness(_ledger(spark, data_dir))
+
+
+def budget_variance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return finance.budget_variance_by_month(_ledger(spark, data_dir))
