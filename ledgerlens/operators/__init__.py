@@ -1 +1,14 @@
-"""Ledger operators: each takes the typed ledger and returns a lazy DataFrame."""
+"""Ledger operators: each takes the typed ledger and returns a lazy DataFrame.
+
+* ``scopes``     -- the sub-populations rates are computed over
+* ``calendar``   -- as-of date, current period, months present
+* ``listings``   -- row listings (overdue, upcoming, receipts, reviews, ...)
+* ``finance``    -- daily and monthly roll-ups, day-over-day, budget pace
+* ``vendors``    -- payment reliability, concentration, diversity, locality
+* ``backoffice`` -- automation rates and breakdowns over expenses
+* ``alerts``     -- the nine rules, the ranked feed, tier counts
+* ``scorecard``  -- the graded four-metric compliance scorecard
+
+Each query's reference statement (DuckDB SQL) sits beside these modules as
+``<query>.sql``; ``ledgerlens.reference_sql`` assembles them.
+"""

@@ -1,8 +1,9 @@
 """The ledger's notion of time: its as-of date, current period and months.
 
 "Today" is the latest transaction date in the ledger, never the wall clock.
-Scalar results are uncorrelated scalar subqueries: Spark evaluates each once
-and inlines the value, so no ledger row is joined or broadcast for them.
+Scalar results are uncorrelated scalar subqueries, so no ledger row is joined
+or broadcast for them. A subquery runs once per place it appears in a plan, so
+callers attach it once as a column and read that column.
 """
 
 from __future__ import annotations
