@@ -340,12 +340,8 @@ def compliance_report(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     (``compliance_report/<section>``) and return the written header."""
     t = read_tables(spark, data_dir)
     ledger = load_ledger(t.rows, t.files)
-    sections = report.compliance_report(spark, ledger, t.alert_tiers, t.scorecard_floors)
     out = f"{warehouse_dir(spark)}/compliance_report"
-    report.write_report(sections, out, fmt)
-    return getattr(spark.read, fmt)(f"{out}/header") if fmt != "csv" else spark.read.option(
-        "header", True
-    ).csv(f"{out}/header")
+    return report.export_report(spark, ledger, t.alert_tiers, t.scorecard_floors, out, fmt)
 
 
 # ---- further fairness and budget views -------------------------------------

@@ -61,10 +61,53 @@ def compliance_report(
 def write_report(report: dict[str, DataFrame], path: str, fmt: str = "parquet") -> None:
     """Write every section (empty ones included) under ``path``; rerunning
     into the same folder replaces each section."""
+    _check_format(fmt)
+    _write_sections({name: report[name] for name in SECTIONS}, path, fmt)
+
+
+def _check_format(fmt: str) -> None:
     if fmt not in ("parquet", "csv", "json"):
         raise ValueError(f"unsupported report format: {fmt}")
-    for name in SECTIONS:
-        writer = report[name].coalesce(1).write.mode("overwrite").format(fmt)
+
+
+def _write_sections(sections: dict[str, DataFrame], path: str, fmt: str) -> None:
+    _check_format(fmt)
+    # Sections are small by construction (one header row, four metrics, at
+    # most nine alerts, the first k flagged rows): one file each.
+    for name, df in sections.items():
+        writer = df.coalesce(1).write.mode("overwrite").format(fmt)
         if fmt == "csv":
             writer = writer.option("header", True).option("escape", '"')
         writer.save(f"{path.rstrip('/')}/{name}")
+
+
+def export_report(
+    spark: SparkSession,
+    ledger: DataFrame,
+    alert_tiers: DataFrame,
+    floors: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    report_date: dt.date | None = None,
+    th: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Build and write the report under ``path`` (a rerun replaces each
+    section) and return the written header.
+
+    The alert feed is computed once: the alerts section is written first and
+    the header counts the written rows instead of evaluating the rules again.
+    """
+    sections = compliance_report(spark, ledger, alert_tiers, floors, report_date, th)
+    body = {k: v for k, v in sections.items() if k != "header"}
+    _write_sections(body, path, fmt)
+    written_alerts = _read_section(spark, path, "alerts", fmt, sections["alerts"].schema)
+    header = report_header(spark, ledger, written_alerts, report_date)
+    _write_sections({"header": header}, path, fmt)
+    return _read_section(spark, path, "header", fmt, header.schema)
+
+
+def _read_section(spark: SparkSession, path: str, name: str, fmt: str, schema) -> DataFrame:
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("escape", '"')
+    return reader.format(fmt).load(f"{path.rstrip('/')}/{name}")

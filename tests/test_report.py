@@ -59,3 +59,14 @@ def test_ingest_writes_partitioned_table_and_replaces(spark, golden, scratch_dir
 def test_unsupported_report_format(spark, golden, scratch_dir):
     with pytest.raises(ValueError):
         report.write_report({}, str(scratch_dir / "x"), "xml")
+
+
+def test_export_report_counts_written_alerts(spark, golden, scratch_dir):
+    rows, files, tiers, floors = golden
+    out = str(scratch_dir / "exported")
+    header = report.export_report(
+        spark, load_ledger(rows, files), tiers, floors, out, report_date=dt.date(2024, 2, 5)
+    ).collect()[0]
+    assert (header.flagged_n, header.alerts_n) == (3, 6)
+    assert header.as_of == dt.date(2024, 2, 10)
+    assert spark.read.parquet(f"{out}/alerts").count() == 6
