@@ -1,7 +1,7 @@
 """Row listings: invoices, receipts, approvals, reviews and month slices.
 
 Each takes the numbered ledger (with ``row_seq``) and returns the qualifying
-rows with the contract's columns; filters run after numbering so positions
+rows with the listing's columns; filters run after numbering so positions
 count every ledger row.
 """
 
