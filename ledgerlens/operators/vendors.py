@@ -226,3 +226,23 @@ def ownership_payment_fairness(ledger: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("n"), F.asc("ownership"))
     )
+
+
+def vendor_payment_timeline(ledger: DataFrame) -> DataFrame:
+    """Per vendor and stored month, how its payments went: payments ``n``,
+    on-time answers ``on_time_n`` (``Yes``), late ones ``late_n`` (``No``),
+    ``pending_n`` still pending, and ``late_pct`` (late over all payments).
+    Shows whether a vendor's payment reliability is improving."""
+    rows = ledger.where(
+        is_payment()
+        & F.col("vendor_name").isNotNull()
+        & F.col("year").isNotNull()
+        & F.col("month").isNotNull()
+    )
+    return rows.groupBy("vendor_name", "year", "month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.coalesce(F.col("on_time") == "Yes", F.lit(False))).alias("on_time_n"),
+        F.count_if(F.coalesce(F.col("on_time") == "No", F.lit(False))).alias("late_n"),
+        F.count_if(F.coalesce(F.col("payment_status") == "Pending", F.lit(False))).alias("pending_n"),
+        pct(F.col("on_time") == "No").alias("late_pct"),
+    )

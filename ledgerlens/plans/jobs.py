@@ -353,3 +353,7 @@ def ownership_payment_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_variance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.budget_variance_by_month(_ledger(spark, data_dir))
+
+
+def vendor_payment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendors.vendor_payment_timeline(_ledger(spark, data_dir))
