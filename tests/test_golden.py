@@ -225,3 +225,18 @@ def test_unreadable_transaction_date_fails(spark):
     ledger = _ledger_with(spark, {("T03", "txn_date"): "2/30/2024"})
     with pytest.raises(Exception):
         ledger.collect()
+
+
+def test_with_as_of_and_current_period(ledger):
+    rows = calendar.with_as_of(ledger).select("as_of").distinct().collect()
+    assert [r.as_of for r in rows] == [dt.date(2024, 2, 10)]
+    assert [tuple(r) for r in calendar.current_period(ledger).collect()] == [(2024, 2)]
+    assert [tuple(r) for r in calendar.anchors(ledger).collect()] == [(dt.date(2024, 2, 10), 2024, 2)]
+
+
+def test_first_rows_numbered_on_golden(ledger, numbered):
+    from ledgerlens.sources.ledger import first_rows_numbered
+
+    fast = first_rows_numbered(ledger, "review_required = 'Yes'", 2).collect()
+    assert [(r.row_seq, r.txn_id) for r in fast] == [(4, "T04"), (9, "T09")]
+    assert [r.position for r in listings.flagged_sample(numbered, 2).collect()] == [1, 2]
