@@ -9,10 +9,15 @@ agree on a band are candidates, and every link is confirmed on the full sets.
 Large groups of copies cost no pairs: documents with equal sets are one node,
 each bucket is first linked through its smallest document, and only nodes that
 are then still in different components of a bucket are compared with each other.
+Two tests spare most of those comparisons: distances to the bucket's smallest
+document bound the distance between two others, and too many different
+coordinates rule a link out.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +32,13 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 85
 # A pair of similarity 0.85 shares no band with probability (1 - 0.85^5)^20, about 8 in a million.
 BANDS, BAND_ROWS = 20, 5
+# All coordinates of a signature; beyond the bands, four bits of each are kept.
+COORDINATES = 256
+# Chance that a link is ruled out by its signatures' differences.
+MISSED = 1e-5
 
-_SKETCH = "struct<n_shingles: bigint, digest: binary, bands: array<bigint>>"
+_MARKS_PER_LONG = 15
+_SKETCH = "struct<n_shingles: bigint, digest: binary, bands: array<bigint>, marks: array<bigint>>"
 
 
 def _text_shingles(texts: pa.Array):
@@ -76,27 +86,60 @@ def _band_keys(signature: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return keys
 
 
+def _marks(signature: np.ndarray) -> np.ndarray:
+    """Four bits of every coordinate, fifteen to a number."""
+    size = -(-signature.shape[1] // _MARKS_PER_LONG) * _MARKS_PER_LONG
+    bits = np.zeros((len(signature), size), np.int64)
+    bits[:, : signature.shape[1]] = signature & 15
+    return (bits.reshape(len(signature), -1, _MARKS_PER_LONG) << (4 * np.arange(_MARKS_PER_LONG))).sum(2)
+
+
+def _most_differences(percent: int, missed: float = MISSED) -> int:
+    """Differing marks that a pair of this similarity has at most, but for a
+    chance of ``missed``."""
+    p, tail = (1 - percent / 100) * 15 / 16, 1.0
+    for k in range(COORDINATES):
+        tail -= math.comb(COORDINATES, k) * p**k * (1 - p) ** (COORDINATES - k)
+        if tail <= missed:
+            return k
+    return COORDINATES
+
+
+def _differences(x: str, y: str) -> str:
+    """SQL for the number of marks in which two arrays differ."""
+    low, high = (int(d * _MARKS_PER_LONG, 16) for d in "78")
+    parts = [f"({x}[{i}] ^ {y}[{i}])" for i in range(-(-COORDINATES // _MARKS_PER_LONG))]
+    return " + ".join(f"bit_count((({v} & {low}L) + {low}L | {v}) & {high}L)" for v in parts)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    ends = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1])
+    return pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))
+
+
 def sketch(bands: int = BANDS, rows: int = BAND_ROWS):
-    """Column function: a text's set size, a digest of its set, its band keys."""
+    """Column function: a text's set size, a digest of its set, its band keys,
+    and some bits of its signature."""
 
     @F.arrow_udf(_SKETCH)
     def sketched(texts: pa.Array) -> pa.Array:
-        counts, digests, keys = [], [], []
+        counts, digests = [], []
+        keys, marks = [np.zeros((0, bands), np.uint64)], [np.zeros((0, -(-COORDINATES // _MARKS_PER_LONG)), np.int64)]
         for shingles, bounds in _text_shingles(texts):
             full = np.flatnonzero(np.diff(bounds))
-            every = np.zeros((len(bounds) - 1, bands), np.uint64)
+            keys.append(np.zeros((len(bounds) - 1, bands), np.uint64))
+            marks.append(np.zeros((len(bounds) - 1, marks[0].shape[1]), np.int64))
             if len(full):
-                every[full] = _band_keys(signatures(shingles, bounds[full], bands * rows), bands, rows)
-            keys.append(every)
+                signature = signatures(shingles, bounds[full], max(COORDINATES, bands * rows))
+                keys[-1][full] = _band_keys(signature[:, : bands * rows], bands, rows)
+                marks[-1][full] = _marks(signature[:, :COORDINATES])
             for a, b in zip(bounds[:-1], bounds[1:]):
                 own = _distinct(shingles[a:b])
                 counts.append(len(own))
                 digests.append(np.array([own.sum(), mix64(own).sum()], np.uint64).tobytes())
-        flat = as_longs(np.concatenate(keys).ravel()) if keys else np.zeros(0, np.int64)
-        ends = pa.array(np.arange(len(counts) + 1, dtype=np.int32) * bands)
-        lists = pa.ListArray.from_arrays(ends, pa.array(flat))
+        columns = [pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), _lists(as_longs(np.concatenate(keys)))]
         return pa.StructArray.from_arrays(
-            [pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), lists], ["n_shingles", "digest", "bands"]
+            [*columns, _lists(np.concatenate(marks))], ["n_shingles", "digest", "bands", "marks"]
         )
 
     return sketched
@@ -110,8 +153,9 @@ def shingle_set(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(as_longs(np.concatenate(sets)) if sets else [], pa.int64()))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int, name: str) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+def _measured(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
+    """The pairs (a, b) with ``c``, the shingles that both have, and ``u``, those
+    that either has."""
     pairs = written(pairs, f"{name}-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
@@ -122,8 +166,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, pe
         sets.select(F.col("id").alias("a"), F.col("s").alias("sa")), "a"
     )
     common = F.size(F.array_intersect("sa", "sb"))
-    linked = both.select("a", "b", common.alias("c"), (F.size("sa") + F.size("sb") - common).alias("u"))
-    return written(linked.where(F.col("c") * 100 >= F.col("u") * percent).select("a", "b"), f"{name}-links")
+    return written(
+        both.select("a", "b", common.cast("bigint").alias("c"), (F.size("sa") + F.size("sb") - common).cast("bigint").alias("u")),
+        f"{name}-similarities",
+    )
 
 
 def near_duplicates(
@@ -151,7 +197,7 @@ def near_duplicates(
     nodes = written(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("id").alias("node"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")),
+        .agg(F.min("id").alias("node"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands"), F.any_value("marks").alias("marks")),
         "nodes",
     )
     listed = nodes.where("node IS NOT NULL").select("node", "n", F.explode("bands").alias("bucket"))
@@ -169,13 +215,15 @@ def near_duplicates(
     spokes = (
         shared.where("node != h.node").where(fits("n", "h.n")).selectExpr("h.node AS a", "node AS b").distinct()
     )
-    links = _confirmed(spokes, docs, id_col, text_col, percent, "spokes")
+    similar = f"100 * c >= {percent} * u"
+    spokes = _measured(spokes, docs, id_col, text_col, "spokes")
+    links = spokes.where(similar).select("a", "b")
     labels = connected_components(links)
 
     # Buckets that still hold more than one component: every node outside the
     # bucket's largest one meets every node of other components.
     placed = written(
-        shared.join(labels, "node", "left").selectExpr("bucket", "node", "n", "coalesce(component, node) AS part"),
+        shared.join(labels, "node", "left").selectExpr("bucket", "h.node AS a", "node", "n", "coalesce(component, node) AS part"),
         "placed",
     )
     main = (
@@ -186,21 +234,37 @@ def near_duplicates(
         .where("parts > 1")
         .select("bucket", "main")
     )
-    split = written(placed.join(main, "bucket"), "split-buckets")
-    others = split.where("part != main").selectExpr("bucket", "node AS x", "n AS nx", "part AS px")
+    away = spokes.selectExpr("a", "b AS node", "1 - c / u AS away")
+    split = written(
+        placed.join(main, "bucket")
+        .join(nodes.select("node", "marks", "bands"), "node")
+        .join(away, ["a", "node"], "left")
+        .selectExpr("bucket", "node", "n", "part", "marks", "bands", "main", "if(node = a, 0, away) AS away"),
+        "split-buckets",
+    )
+    others = split.where("part != main").selectExpr("bucket", "node AS x", "n AS nx", "part AS px", "marks AS mx", "bands AS bx", "away AS ax", "main")
+    # A pair is formed once: in the first band that it shares, and from one side.
+    first = "CASE " + " ".join(f"WHEN bands[{i}] = bx[{i}] THEN bands[{i}]" for i in range(bands)) + " END"
+    once = f"(part = main OR px < part) AND {first} = bucket"
+    # These hold for every link (a distance not measured excludes nothing).
+    close = f"coalesce(abs(away - ax) <= {1 - percent / 100 + 1e-9}, true)"
     crossing = (
-        others.join(split.drop("main"), "bucket")
-        .where("px != part")
-        .where(fits("n", "nx"))
+        others.withColumnRenamed("bucket", "shared")
+        .join(
+            split.drop("main"),
+            F.expr(
+                f"shared = bucket AND px != part AND {once} AND {fits('n', 'nx')} AND {close}"
+                f" AND {_differences('marks', 'mx')} <= {_most_differences(percent)}"
+            ),
+        )
         .selectExpr("least(x, node) AS a", "greatest(x, node) AS b")
-        .distinct()
         .join(spokes, ["a", "b"], "left_anti")
     )
-    more = _confirmed(crossing, docs, id_col, text_col, percent, "crossings")
+    more = _measured(crossing, docs, id_col, text_col, "crossings").where(similar).select("a", "b")
     labels = connected_components(links.unionByName(more))
 
     groups = nodes.join(labels, "node", "left").selectExpr("digest", "coalesce(component, node) AS component_id")
-    joined = sketches.drop("bands").join(groups, "digest", "left")
+    joined = sketches.drop("bands", "marks").join(groups, "digest", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     return joined.select(
         F.col("id").alias(id_col),
