@@ -79,7 +79,8 @@ def days_in_month(year: str | Column, month: str | Column) -> Column:
 
 def month_name(month: str | Column) -> Column:
     """Full English month name for a month number; null outside 1-12."""
-    return F.try_element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), _col(month))
+    # Position 0 would be an error, not null.
+    return F.try_element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.nullif(_col(month), F.lit(0)))
 
 
 def format_money(x: str | Column, digits: int = 2) -> Column:
@@ -100,8 +101,8 @@ def format_delta(x: str | Column, digits: int = 2) -> Column:
 
 
 def format_pct(x: str | Column, digits: int = 1) -> Column:
-    """Percentage text such as ``82.4%``; halves round to even, as displays do."""
-    return F.concat(F.format_number(_col(x), digits), F.lit("%"))
+    """Percentage text such as ``82.4%`` or ``1234.5%``; halves round to even, as displays do."""
+    return F.concat(F.replace(F.format_number(_col(x), digits), F.lit(","), F.lit("")), F.lit("%"))
 
 
 def grade(value: Column, pass_at: Column, review_at: Column) -> Column:

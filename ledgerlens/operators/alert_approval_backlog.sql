@@ -9,9 +9,7 @@ WITH x AS (
 )
 SELECT 'approval_backlog' AS rule_id, CAST(4 AS INTEGER) AS rule_order, 'warning' AS tier,
        CAST(1 AS INTEGER) AS tier_rank,
-       CAST(n AS VARCHAR) || ' expense(s) awaiting approval' AS title,
-       '$' || format('{:,.2f}', amount) || ' is waiting on '
-           || coalesce(subjects, 'unassigned approvers') || '; follow up to clear the queue.'
-           AS detail,
+       'Approvals open' AS title,
+       CAST(n AS VARCHAR) || ' expenses, total ' || '$' || format('{:,.2f}', amount) || coalesce(': ' || subjects, '') AS detail,
        n, amount, CAST(NULL AS DOUBLE) AS value, CAST(NULL AS DOUBLE) AS value2, subjects
 FROM x WHERE n > 0

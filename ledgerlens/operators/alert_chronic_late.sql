@@ -8,9 +8,8 @@ WITH x AS (
 )
 SELECT 'chronic_late' AS rule_id, CAST(6 AS INTEGER) AS rule_order, 'warning' AS tier,
        CAST(1 AS INTEGER) AS tier_rank,
-       CAST(n AS VARCHAR) || ' vendor(s) chronically paid late' AS title,
-       subjects || '; tightening payables timing protects these relationships and any '
-           || 'early-payment discounts.' AS detail,
+       'Vendors usually paid late' AS title,
+       CAST(n AS VARCHAR) || ' in all: ' || subjects AS detail,
        n, CAST(NULL AS DECIMAL(28,2)) AS amount, CAST(NULL AS DOUBLE) AS value,
        CAST(NULL AS DOUBLE) AS value2, subjects
 FROM x WHERE n > 0

@@ -1,9 +1,8 @@
 -- uses: ledger_rates
 SELECT 'diversity_gap' AS rule_id, CAST(9 AS INTEGER) AS rule_order, 'recommendation' AS tier,
        CAST(2 AS INTEGER) AS tier_rank,
-       'Diverse vendor spend below common set-aside floors' AS title,
-       'Only ' || format('{:,.1f}', diverse_pct) || '% of vendor spend goes to diverse-owned '
-           || 'vendors; many set-aside programs expect at least 30%.' AS detail,
+       'Diverse-owned share under the floor' AS title,
+       format('{:,.1f}', diverse_pct) || '% of vendor spend, floor 30%' AS detail,
        CAST(NULL AS BIGINT) AS n, CAST(NULL AS DECIMAL(28,2)) AS amount,
        diverse_pct AS value, CAST(NULL AS DOUBLE) AS value2, CAST(NULL AS VARCHAR) AS subjects
 FROM ledger_rates

@@ -6,9 +6,8 @@ WITH x AS (
 )
 SELECT 'overdue' AS rule_id, CAST(1 AS INTEGER) AS rule_order, 'critical' AS tier,
        CAST(0 AS INTEGER) AS tier_rank,
-       CAST(n AS VARCHAR) || ' overdue invoice(s)' AS title,
-       '$' || format('{:,.2f}', amount) || ' is still pending past its due date; settle these '
-           || 'first to protect vendor relationships and the on-time rate.' AS detail,
+       'Past-due invoices' AS title,
+       CAST(n AS VARCHAR) || ' pending, total ' || '$' || format('{:,.2f}', amount) AS detail,
        n, amount, CAST(NULL AS DOUBLE) AS value, CAST(NULL AS DOUBLE) AS value2,
        CAST(NULL AS VARCHAR) AS subjects
 FROM x WHERE n > 0

@@ -7,8 +7,7 @@ WITH x AS (
 )
 SELECT 'upcoming' AS rule_id, CAST(2 AS INTEGER) AS rule_order, 'warning' AS tier,
        CAST(1 AS INTEGER) AS tier_rank,
-       CAST(n AS VARCHAR) || ' payment(s) due within 7 days' AS title,
-       '$' || format('{:,.2f}', amount) || ' owed to ' || coalesce(subjects, 'unnamed vendors')
-           || '; schedule them now to stay on time.' AS detail,
+       'Invoices due soon' AS title,
+       CAST(n AS VARCHAR) || ' within 7 days, total ' || '$' || format('{:,.2f}', amount) || coalesce(': ' || subjects, '') AS detail,
        n, amount, CAST(NULL AS DOUBLE) AS value, CAST(NULL AS DOUBLE) AS value2, subjects
 FROM x WHERE n > 0

@@ -263,9 +263,8 @@ def rule_overdue(th: Thresholds) -> str:
     return "CASE WHEN overdue_n > 0 THEN " + _alert_sql(
         "overdue",
         "'critical'",
-        "concat(CAST(overdue_n AS STRING), ' overdue invoice(s)')",
-        f"concat({_money('overdue_amt')}, ' is still pending past its due date; settle these "
-        "first to protect vendor relationships and the on-time rate.')",
+        "'Past-due invoices'",
+        f"concat(CAST(overdue_n AS STRING), ' pending, total ', {_money('overdue_amt')})",
         n="overdue_n",
         amount="overdue_amt",
     ) + " END"
@@ -275,9 +274,8 @@ def rule_upcoming(th: Thresholds) -> str:
     return "CASE WHEN upcoming_n > 0 THEN " + _alert_sql(
         "upcoming",
         "'warning'",
-        f"concat(CAST(upcoming_n AS STRING), ' payment(s) due within {int(th.upcoming_days)} days')",
-        f"concat({_money('upcoming_amt')}, ' owed to ', coalesce(upcoming_names, "
-        "'unnamed vendors'), '; schedule them now to stay on time.')",
+        "'Invoices due soon'",
+        f"concat(CAST(upcoming_n AS STRING), ' within {int(th.upcoming_days)} days, total ', {_money('upcoming_amt')}, coalesce(concat(': ', upcoming_names), ''))",
         n="upcoming_n",
         amount="upcoming_amt",
         subjects="upcoming_names",
@@ -292,9 +290,8 @@ def rule_missing_receipts(th: Thresholds) -> str:
     return "CASE WHEN missing_n > 0 THEN " + _alert_sql(
         "missing_receipts",
         tier,
-        "concat(CAST(missing_n AS STRING), ' expense(s) without a receipt')",
-        f"concat({_money('missing_amt')}, ' of spend lacks the documentation an auditor or "
-        "grant reviewer will ask for.')",
+        "'Receipts missing'",
+        f"concat(CAST(missing_n AS STRING), ' expenses, total ', {_money('missing_amt')})",
         n="missing_n",
         amount="missing_amt",
     ) + " END"
@@ -304,9 +301,8 @@ def rule_approval_backlog(th: Thresholds) -> str:
     return "CASE WHEN waiting_n > 0 THEN " + _alert_sql(
         "approval_backlog",
         "'warning'",
-        "concat(CAST(waiting_n AS STRING), ' expense(s) awaiting approval')",
-        f"concat({_money('waiting_amt')}, ' is waiting on ', coalesce(approvers, "
-        "'unassigned approvers'), '; follow up to clear the queue.')",
+        "'Approvals open'",
+        f"concat(CAST(waiting_n AS STRING), ' expenses, total ', {_money('waiting_amt')}, coalesce(concat(': ', approvers), ''))",
         n="waiting_n",
         amount="waiting_amt",
         subjects="approvers",
@@ -320,9 +316,8 @@ def rule_budget_pace(th: Thresholds) -> str:
         + _alert_sql(
             "budget_pace",
             "'critical'",
-            "'On pace to exceed the monthly budget'",
-            f"concat('At the current rate of spending, ', {name}, ' ends near ', "
-            f"{_money('pace.projected')}, ' against a budget of ', {_money('pace.budget')}, '.')",
+            "'Month heading over budget'",
+            f"concat({name}, ': ', {_money('pace.projected')}, ' projected, ', {_money('pace.budget')}, ' budgeted')",
             amount="pace.budget",
             value="pace.projected",
             subjects=name,
@@ -335,9 +330,8 @@ def rule_chronic_late(th: Thresholds) -> str:
     return "CASE WHEN chronic.n > 0 THEN " + _alert_sql(
         "chronic_late",
         "'warning'",
-        "concat(CAST(chronic.n AS STRING), ' vendor(s) chronically paid late')",
-        "concat(chronic.names, '; tightening payables timing protects these relationships "
-        "and any early-payment discounts.')",
+        "'Vendors usually paid late'",
+        "concat(CAST(chronic.n AS STRING), ' in all: ', chronic.names)",
         n="chronic.n",
         subjects="chronic.names",
     ) + " END"
@@ -347,10 +341,8 @@ def rule_concentration(th: Thresholds) -> str:
     return f"CASE WHEN top_vendor.share_pct > {float(th.concentration_over_pct)!r} THEN " + _alert_sql(
         "concentration",
         "'recommendation'",
-        "'Vendor concentration risk'",
-        f"concat(top_vendor.vendor_name, ' receives ', {_pct('top_vendor.share_pct')}, "
-        "' of named-vendor spend; a disruption there would hit hard, so line up a backup "
-        "supplier.')",
+        "'Largest vendor share'",
+        f"concat(top_vendor.vendor_name, ': ', {_pct('top_vendor.share_pct')}, ' of named-vendor spend')",
         value="top_vendor.share_pct",
         subjects="top_vendor.vendor_name",
     ) + " END"
@@ -368,10 +360,8 @@ def rule_diversity_strength(th: Thresholds) -> str:
     return f"CASE WHEN {_strength_sql(th)} THEN " + _alert_sql(
         "diversity_strength",
         "'strength'",
-        "'Strong local and diverse vendor spend'",
-        f"concat({_pct('local_pct')}, ' of vendor transactions are local and ', "
-        f"{_pct('diverse_pct')}, ' of vendor spend goes to diverse-owned vendors; worth "
-        "citing in bid packets and grant applications.')",
+        "'Vendor mix above both targets'",
+        f"concat('diverse-owned ', {_pct('diverse_pct')}, ' of spend, local ', {_pct('local_pct')}, ' of transactions')",
         value="diverse_pct",
         value2="local_pct",
     ) + " END"
@@ -384,9 +374,8 @@ def rule_diversity_gap(th: Thresholds) -> str:
         + _alert_sql(
             "diversity_gap",
             "'recommendation'",
-            "'Diverse vendor spend below common set-aside floors'",
-            f"concat('Only ', {_pct('diverse_pct')}, ' of vendor spend goes to diverse-owned "
-            f"vendors; many set-aside programs expect at least {_num(th.gap_under_pct)}%.')",
+            "'Diverse-owned share under the floor'",
+            f"concat({_pct('diverse_pct')}, ' of vendor spend, floor {_num(th.gap_under_pct)}%')",
             value="diverse_pct",
         )
         + " END"

@@ -67,6 +67,12 @@ def in_current_period(df: DataFrame, ledger: DataFrame) -> DataFrame:
     return df.join(current_period(ledger), ["year", "month"], "left_semi")
 
 
+def is_current_period(ledger: DataFrame) -> Column:
+    """Whether a row is stored in the ledger's current period; never null."""
+    period = current_period(ledger).select(F.struct("year", "month")).scalar()
+    return F.coalesce(F.struct("year", "month") == period, F.lit(False))
+
+
 def current_month_rows(numbered: DataFrame, ledger: DataFrame) -> DataFrame:
     """Rows whose stored year and month are the current period."""
     return in_current_period(numbered, ledger).select(

@@ -81,14 +81,14 @@ def day_over_day(ledger: DataFrame) -> DataFrame:
 
 
 def month_overview(ledger: DataFrame, year: int | Column, month: int | Column) -> DataFrame:
-    """Day-over-day rows of one stored (year, month). The filter is on the
-    window's partition keys, so Catalyst applies it before aggregating."""
-    return day_over_day(ledger).where((F.col("year") == year) & (F.col("month") == month))
+    """Day-over-day rows of one stored (year, month); other months are left out
+    before aggregating."""
+    return day_over_day(ledger.where((F.col("year") == year) & (F.col("month") == month)))
 
 
 def current_month_overview(ledger: DataFrame) -> DataFrame:
     """``month_overview`` of the ledger's current period."""
-    return in_current_period(day_over_day(ledger), ledger)
+    return day_over_day(in_current_period(ledger, ledger))
 
 
 def day_snapshot(

@@ -17,13 +17,13 @@ from ledgerlens.config import DEFAULT_THRESHOLDS as TH
 from ledgerlens.operators import alerts, backoffice, calendar, finance, listings, scopes, vendors
 from ledgerlens.operators.scorecard import compliance_scorecard as _scorecard
 from ledgerlens.plans import ingest, kpis, report
-from ledgerlens.plans.storage import warehouse_dir
+from ledgerlens.plans.storage import warehouse_dir, write_new
 from ledgerlens.sources.headers import rejected_files as _rejected
 from ledgerlens.sources.ledger import load_ledger, number_rows
 from ledgerlens.sources.ledger import unparsed_due_dates as _unparsed
 from ledgerlens.sources.tables import read_tables
 
-# Table folders under the session's warehouse.
+# Views on the newest result, and the folders under the session's warehouse that hold all of them.
 LEDGER_TABLE = "ledger_typed"
 FEED_TABLE = "ledger_alert_feed"
 
@@ -43,7 +43,8 @@ def _numbered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
-    return ingest.ingest_ledger(spark, t.rows, t.files, f"{warehouse_dir(spark)}/{LEDGER_TABLE}")
+    path = f"{warehouse_dir(spark)}/{LEDGER_TABLE}"
+    return ingest.ingest_ledger(spark, t.rows, t.files, path, view=LEDGER_TABLE)
 
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,29 +85,29 @@ def last_active_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overdue_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger, numbered = _numbered(spark, data_dir)
-    return listings.overdue_invoices(numbered, calendar.as_of_value(ledger))
+    ledger = _ledger(spark, data_dir)
+    return listings.overdue_invoices(ledger, calendar.as_of_value(ledger))
 
 
 def upcoming_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger, numbered = _numbered(spark, data_dir)
-    return listings.upcoming_payments(numbered, calendar.as_of_value(ledger), TH.upcoming_days)
+    ledger = _ledger(spark, data_dir)
+    return listings.upcoming_payments(ledger, calendar.as_of_value(ledger), TH.upcoming_days)
 
 
 def missing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.missing_receipts(_numbered(spark, data_dir)[1])
+    return listings.missing_receipts(_ledger(spark, data_dir))
 
 
 def pending_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.pending_approvals(_numbered(spark, data_dir)[1])
+    return listings.pending_approvals(_ledger(spark, data_dir))
 
 
 def late_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.late_payments(_numbered(spark, data_dir)[1])
+    return listings.late_payments(_ledger(spark, data_dir))
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.review_queue(_numbered(spark, data_dir)[1])
+    return listings.review_queue(_ledger(spark, data_dir))
 
 
 def flagged_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +115,16 @@ def flagged_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.compliance_gaps(_numbered(spark, data_dir)[1])
+    return listings.compliance_gaps(_ledger(spark, data_dir))
+
+
+def duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.duplicate_candidates(_ledger(spark, data_dir))
 
 
 def month_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current period's month, as the dashboard opens on it."""
-    ledger, numbered = _numbered(spark, data_dir)
-    return listings.current_month_slice(numbered, ledger)
+    return listings.current_month_slice(_ledger(spark, data_dir))
 
 
 def scope_membership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,10 +318,9 @@ def ranked_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the ranked feed and replace the feed table with it."""
-    path = f"{warehouse_dir(spark)}/{FEED_TABLE}"
-    ranked_alerts(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Compute the ranked feed into a new folder, then point the feed view to it."""
+    feed = ranked_alerts(spark, data_dir).coalesce(1)
+    return write_new(feed, f"{warehouse_dir(spark)}/{FEED_TABLE}", view=FEED_TABLE)
 
 
 def alert_tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ storage; nothing here invents a machine-local folder.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -20,3 +22,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{warehouse_dir(spark)}/_checkpoints"
+
+
+def write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), view: str | None = None) -> DataFrame:
+    """Write ``df`` to a new folder below ``path`` and read it from there.
+
+    Earlier results stay as they are, so a failed run loses nothing. Only after
+    success is the catalog view ``view``, if named, pointed to the new folder.
+    """
+    spark, folder = df.sparkSession, f"{path}/{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(folder)
+    result = spark.read.schema(df.schema).parquet(folder).select(*df.columns)
+    if view:
+        if partition_by and result.isEmpty():
+            # No partition, no file: one empty file states the columns.
+            folder += "-empty"
+            spark.createDataFrame([], df.schema).coalesce(1).write.parquet(folder)
+        columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema)
+        spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT {columns} FROM parquet.`{folder}`")
+    return result

@@ -8,7 +8,7 @@ rows identically, so only jobs that *output* ``row_seq`` pay for numbering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.config import (
@@ -128,6 +128,24 @@ def number_rows(ledger: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
     return _number_blocks(rows, block_offsets(ledger, block), ledger.columns)
 
 
+def number_matching(
+    ledger: DataFrame, condition: Column, columns: tuple[str, ...], block: int = ROW_BLOCK
+) -> DataFrame:
+    """``row_seq`` and ``columns`` of the rows that meet ``condition``.
+
+    Every row counts towards the positions, but rows that do not qualify travel
+    through the numbering shuffle without their columns.
+    """
+    rows = _with_block(ledger, block).select(
+        "src_file", "_blk", "line_no", F.when(condition, F.struct(*columns)).alias("_row")
+    )
+    in_block = Window.partitionBy("src_file", "_blk").orderBy("line_no")
+    kept = rows.withColumn("_rn", F.row_number().over(in_block)).where("_row IS NOT NULL")
+    return kept.join(block_offsets(ledger, block), ["src_file", "_blk"]).select(
+        (F.col("_off") + F.col("_rn")).cast("bigint").alias("row_seq"), "_row.*"
+    )
+
+
 def first_rows_numbered(
     ledger: DataFrame, condition: str, k: int, block: int = ROW_BLOCK
 ) -> DataFrame:
@@ -155,11 +173,11 @@ def unparsed_due_dates(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of accepted files whose due date text is present but is not a
     month/day/year date (``TBD``, ``2/30/2024``, ``13/01/2024``)."""
     raw = rows.join(accepted_files(files), "src_file", "left_semi")
-    typed = number_rows(type_ledger(raw.withColumn("due_text", F.col("due_date")), keep=("due_text",)))
+    typed = type_ledger(raw.withColumn("due_text", F.col("due_date")), keep=("due_text",))
     tokens = list(MISSING_TOKENS) + [NA]
     bad = (
         F.col("due_text").isNotNull()
         & ~F.col("due_text").isin(tokens)
         & F.col("due_date").isNull()
     )
-    return typed.where(bad).select("row_seq", "txn_id", "due_text")
+    return number_matching(typed, bad, ("txn_id", "due_text"))

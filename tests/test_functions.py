@@ -56,7 +56,7 @@ def test_display_texts(spark):
     ).collect()
     assert [(r.money, r.delta) for r in rows] == [
         ("$1,234.50", "$+1,234.50"), ("$-3.00", "$-3.00"), ("$0.00", "$+0.00"), (None, None)]
-    assert rows[0].pct == "1,234.5%"
+    assert rows[0].pct == "1234.5%"
     halves = spark.createDataFrame([(62.5,), (63.5,)], "x double").select(format_pct("x", 0).alias("t"))
     assert [r.t for r in halves.collect()] == ["62%", "64%"]
 

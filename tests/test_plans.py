@@ -16,7 +16,7 @@ JOBS = sorted(
 )
 # Row listings number the ledger (two passes) and may read the as-of anchors
 # (one more); the alert feed reads it in four narrow aggregate passes.
-MAX_SCANS = {"ranked_alerts": 4, "active_alerts": 4, "alert_tier_counts": 4}
+MAX_SCANS = {"ranked_alerts": 4, "active_alerts": 4, "alert_tier_counts": 4, "duplicate_candidates": 4}
 
 
 def _plan(spark, name):

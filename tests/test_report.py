@@ -45,14 +45,14 @@ def test_report_sections_round_trip(spark, golden, scratch_dir, fmt):
     assert getattr(reader, fmt)(f"{out}/flagged").count() == 3
 
 
-def test_ingest_writes_partitioned_table_and_replaces(spark, golden, scratch_dir):
+def test_ingest_writes_new_partitioned_tables(spark, golden, scratch_dir):
     rows, files, _, _ = golden
     path = str(scratch_dir / "ledger_table")
     first = ingest.ingest_ledger(spark, rows, files, path).count()
     again = ingest.ingest_ledger(spark, rows, files, path)
     assert first == again.count() == 12
     assert list(again.columns) == list(ingest.LEDGER_TABLE_COLUMNS)
-    assert (scratch_dir / "ledger_table" / "year=2024" / "month=2").is_dir()
+    assert len(list((scratch_dir / "ledger_table").glob("*/year=2024/month=2"))) == 2
     assert [r.row_seq for r in again.orderBy("row_seq").collect()] == list(range(1, 13))
 
 
