@@ -86,7 +86,7 @@ def train(
                 yield pa.RecordBatch.from_arrays([pa.array([own.tobytes()], pa.binary()), pa.array([rows])], ["state", "rows"])
 
         states = (
-            sample.repartition(learners, "id")
+            sample.repartition(learners)  # equal shares, whatever the ids
             .sortWithinPartitions(F.xxhash64("id", F.lit(r)))
             .select("text", "label")
             .mapInArrow(learned, "state binary, rows bigint")
