@@ -9,9 +9,10 @@ agree on a band are candidates, and every link is confirmed on the full sets.
 Large groups of copies cost no pairs: documents with equal sets are one node,
 each bucket is first linked through its smallest document, and only nodes that
 are then still in different components of a bucket are compared with each other.
-Two tests spare most of those comparisons: distances to the bucket's smallest
-document bound the distance between two others, and too many different
-coordinates rule a link out.
+Distances to the bucket's smallest document bound the distance between two
+others, and too many different coordinates rule a link out. What is left is
+measured where it is compared: two sets of known difference from a third are told
+apart by these differences alone, so only links leave the comparison.
 """
 
 from __future__ import annotations
@@ -154,8 +155,8 @@ def shingle_set(texts: pa.Array) -> pa.Array:
 
 
 def _measured(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
-    """The pairs (a, b) with ``c``, the shingles that both have, and ``u``, those
-    that either has."""
+    """The pairs (a, b) with ``c``, the shingles that both have, ``u``, those
+    that either has, and ``d``, the shingles that only one has."""
     pairs = written(pairs, f"{name}-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
@@ -167,7 +168,13 @@ def _measured(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, nam
     )
     common = F.size(F.array_intersect("sa", "sb"))
     return written(
-        both.select("a", "b", common.cast("bigint").alias("c"), (F.size("sa") + F.size("sb") - common).cast("bigint").alias("u")),
+        both.select(
+            "a",
+            "b",
+            common.cast("bigint").alias("c"),
+            (F.size("sa") + F.size("sb") - common).cast("bigint").alias("u"),
+            F.concat(F.array_except("sa", "sb"), F.array_except("sb", "sa")).alias("d"),
+        ),
         f"{name}-similarities",
     )
 
@@ -223,7 +230,7 @@ def near_duplicates(
     # Buckets that still hold more than one component: every node outside the
     # bucket's largest one meets every node of other components.
     placed = written(
-        shared.join(labels, "node", "left").selectExpr("bucket", "h.node AS a", "node", "n", "coalesce(component, node) AS part"),
+        shared.join(labels, "node", "left").selectExpr("bucket", "h.node AS a", "h.n AS na", "node", "n", "coalesce(component, node) AS part"),
         "placed",
     )
     main = (
@@ -234,27 +241,36 @@ def near_duplicates(
         .where("parts > 1")
         .select("bucket", "main")
     )
-    away = spokes.selectExpr("a", "b AS node", "1 - c / u AS away")
+    away = spokes.selectExpr("a", "b AS node", "c", "d", "1 - c / u AS away")
     split = written(
         placed.join(main, "bucket")
         .join(nodes.select("node", "marks", "bands"), "node")
         .join(away, ["a", "node"], "left")
-        .selectExpr("bucket", "node", "n", "part", "marks", "bands", "main", "if(node = a, 0, away) AS away"),
+        .selectExpr(
+            *("bucket", "node", "n", "na", "part", "marks", "bands", "main"),
+            "if(node = a, 0, away) AS away",
+            "if(node = a, n, c) AS c",
+            "if(node = a, cast(array() AS array<bigint>), d) AS d",
+        ),
         "split-buckets",
     )
-    others = split.where("part != main").selectExpr("bucket", "node AS x", "n AS nx", "part AS px", "marks AS mx", "bands AS bx", "away AS ax", "main")
+    others = split.where("part != main").selectExpr("bucket", "node AS x", "n AS nx", "part AS px", "marks AS mx", "bands AS bx", "away AS ax", "c AS cx", "d AS dx")
     # A pair is formed once: in the first band that it shares, and from one side.
     first = "CASE " + " ".join(f"WHEN bands[{i}] = bx[{i}] THEN bands[{i}]" for i in range(bands)) + " END"
     once = f"(part = main OR px < part) AND {first} = bucket"
-    # These hold for every link (a distance not measured excludes nothing).
+    # These hold for every link (a distance not measured excludes nothing). Of the
+    # smallest document's ``na`` shingles, x and y both have those that neither
+    # lacks; differences that they share are lacked, or added, by both.
     close = f"coalesce(abs(away - ax) <= {1 - percent / 100 + 1e-9}, true)"
+    common = "(c + cx - na + size(array_intersect(d, dx)))"
+    linked = f"coalesce(100 * {common} >= {percent} * (n + nx - {common}), true)"
     crossing = (
         others.withColumnRenamed("bucket", "shared")
         .join(
-            split.drop("main"),
+            split,
             F.expr(
-                f"shared = bucket AND px != part AND {once} AND {fits('n', 'nx')} AND {close}"
-                f" AND {_differences('marks', 'mx')} <= {_most_differences(percent)}"
+                f"shared = bucket AND px != part AND {fits('n', 'nx')} AND {close} AND {once}"
+                f" AND {_differences('marks', 'mx')} <= {_most_differences(percent)} AND {linked}"
             ),
         )
         .selectExpr("least(x, node) AS a", "greatest(x, node) AS b")

@@ -51,6 +51,20 @@ def test_groups_equal_brute_force(spark):
     assert got == brute_force(rows)
 
 
+def test_edited_copies_of_one_text_equal_brute_force(spark):
+    # Invented copies: some link to the smallest id, some only to each other.
+    rng = random.Random(3)
+    source = [f"w{rng.randrange(10**6)}" for _ in range(150)]
+    rows = []
+    for i in range(80):
+        words = list(source)
+        for place in rng.sample(range(0, 150, 10), rng.choice([1, 2, 3, 4])):
+            words[place] = rng.choice(["red", "blue", f"own{i}"])
+        rows.append((i, " ".join(words)))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == brute_force(rows)
+
+
 def test_empty_table_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
