@@ -11,6 +11,9 @@ warehouse and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_THRESHOLDS as TH
@@ -339,11 +342,13 @@ def compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_report(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Build the report, export its four sections under the warehouse folder
-    (``compliance_report/<section>``) and return the written header."""
+    """Build the report, export its four sections to a new folder in the warehouse
+    (``compliance_report/<UTC time>-<id>/<section>``) and return the written header.
+    Earlier reports stay, so a failed run loses nothing."""
     t = read_tables(spark, data_dir)
     ledger = load_ledger(t.rows, t.files)
-    out = f"{warehouse_dir(spark)}/compliance_report"
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    out = f"{warehouse_dir(spark)}/compliance_report/{run}"
     return report.export_report(spark, ledger, t.alert_tiers, t.scorecard_floors, out, fmt)
 
 
