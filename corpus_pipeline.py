@@ -16,6 +16,10 @@ from ledgerlens.llm.decontamination import benchmark_overlap
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.storage import read_table, written
 
+# Documents that share so much of their five-word shingles are near copies. A pair
+# of similarity 0.80 shares no band with probability (1 - 0.8^5)^30, about 7 in a million.
+NEAR_PERCENT, NEAR_BANDS = 80, 30
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are probably not toxic."""
@@ -35,7 +39,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    return _without(docs, near_duplicates(docs, percent=NEAR_PERCENT, bands=NEAR_BANDS).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
