@@ -27,7 +27,7 @@ STATES = 8
 # task holds; counts of all other words are joined.
 OWN_WORDS, LISTED_WORDS = 50_000, 200_000
 CLASSES = 256
-# Training rounds read a share of the texts that doubles each time; the last reads all.
+# Training rounds; each reads all texts.
 ROUNDS = 6
 # Words per training sequence, and sequences handled at once.
 SEQUENCE_WORDS, SEQUENCES = 128, 2048
@@ -141,23 +141,27 @@ def expected_counts(
     """Forward-backward over sequences in the columns of ``symbols`` (-1: past
     the end): expected first states, moves, and states of each symbol."""
     steps, width = symbols.shape
+    states = len(start)
     real = symbols >= 0
     given = np.where(real[..., None], emissions[symbols], 1.0)
-    ahead, scale = np.empty_like(given), np.empty((steps, width, 1))
-    at = np.broadcast_to(start, (width, len(start)))
+    ahead, back, summed = np.empty_like(given), np.empty_like(given), np.ones((states, states))
+    at = np.broadcast_to(start, (width, states))
     for t in range(steps):
         at = (at if t == 0 else at @ moves) * given[t]
-        scale[t] = at.sum(1, keepdims=True)
-        ahead[t] = at = at / scale[t]
-    back = np.empty_like(given)
+        # The product puts each sequence's sum into all its columns.
+        scale = at @ summed
+        given[t] /= scale
+        ahead[t] = at = at / scale
     back[-1] = 1
     for t in range(steps - 1, 0, -1):
-        back[t - 1] = (given[t] * back[t] / scale[t]) @ moves.T
-    arriving = given[1:] * back[1:] / scale[1:] * real[1:, :, None]
-    pairs = moves * (ahead[:-1].reshape(-1, len(start)).T @ arriving.reshape(-1, len(start)))
-    held = (ahead * back)[real]
-    per_symbol = np.stack([np.bincount(symbols[real], held[:, s], len(emissions)) for s in range(len(start))], 1)
-    return (ahead[0] * back[0]).sum(0), pairs, per_symbol
+        given[t] *= back[t]
+        np.matmul(given[t], moves.T, out=back[t - 1])
+    arriving = given[1:] * real[1:, :, None]
+    pairs = moves * (ahead[:-1].reshape(-1, states).T @ arriving.reshape(-1, states))
+    ahead *= back
+    held, own = ahead[real], symbols[real]
+    per_symbol = np.stack([np.bincount(own, held[:, s], len(emissions)) for s in range(states)], 1)
+    return ahead[0].sum(0), pairs, per_symbol
 
 
 def _sequences(symbols: np.ndarray, bounds: np.ndarray):
@@ -184,9 +188,8 @@ def train(docs: DataFrame, text_col: str = "text", states: int = STATES, own: in
     emissions = v.shares[:, None] * bent
     emissions /= emissions.sum(0)
     start, moves = np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-    share = F.pmod(F.xxhash64(F.col(text_col)), F.lit(1 << 20))
     columns = [f"s{k}" for k in range(states)]
-    for r in range(ROUNDS):
+    for _ in range(ROUNDS):
         shared = spark.sparkContext.broadcast((v, start, moves, emissions))
 
         def expected(batches):
@@ -202,8 +205,7 @@ def train(docs: DataFrame, text_col: str = "text", states: int = STATES, own: in
             yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array(rows[keys, s]) for s in range(states))], ["k", *columns])
 
         sums = (
-            docs.where(F.coalesce(share, F.lit(0)) < 1 << 21 + r - ROUNDS)
-            .select(text_col)
+            docs.select(text_col)
             .mapInArrow(expected, "k bigint, " + ", ".join(f"{c} double" for c in columns))
             .groupBy("k")
             .agg(*[F.sum(c).alias(c) for c in columns])

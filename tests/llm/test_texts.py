@@ -67,6 +67,14 @@ def test_likelihoods_and_base_score(spark):
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
 
 
+def test_every_training_round_reads_all_texts(spark):
+    # Invented texts with two halves: two states tell them apart, if no round goes without them.
+    for words in ("red blue", "uno dos", "ping pong", "tick tock"):
+        text = " ".join(w for w in words.split() for _ in range(40))
+        model = hidden_markov.train(frame(spark, [text] * 5), states=2, own=3, listed=3)
+        assert np.ptp(np.log(model.emissions), axis=1).max() > 1
+
+
 def test_forward_recursion_equals_sum_over_paths():
     rng = np.random.default_rng(1)
     start, moves, emissions = rng.dirichlet([1] * 2), rng.dirichlet([1] * 2, 2), rng.dirichlet([1] * 3, 2).T
