@@ -1,13 +1,15 @@
 """Licence notices in documents, by Dice coefficient over word bigrams.
 
-Every line of a text, and every run of lines between blank ones, is a passage. A
-passage is compared with the licence templates that its size allows: two sets of
-bigrams can only be alike if neither is much larger. Passages that share no
-bigram with any template are never compared.
+Every line of a text, and every run of lines between blank ones, is a passage and
+is compared with the licence templates; so is every run of words as long as the
+template, since a notice may stand inside a longer passage. Only texts, and
+passages, that hold enough of a template's bigrams to be alike are compared.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,6 +55,15 @@ TEMPLATES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 
+# Full licence texts, a file for each identifier.
+FULL_TEXTS = Path(__file__).parent / "licence_texts"
+
+
+def usual_templates() -> dict[str, list[str]]:
+    """Usual notices and full licence texts by SPDX identifier."""
+    full = {p.stem: [p.read_text("utf-8")] for p in sorted(FULL_TEXTS.glob("*.txt"))}
+    return {k: TEMPLATES.get(k, []) + full.get(k, []) for k in sorted(TEMPLATES.keys() | full.keys())}
+
 
 def _words(texts: list[str]):
     for data, starts in text_blocks(pa.array(texts, pa.string())):
@@ -68,22 +79,28 @@ def _passages(data: np.ndarray, words: Words) -> list[np.ndarray]:
     return [np.append(np.flatnonzero(other | (step > least)), len(lines)) for least in (0, 1)]
 
 
+def _distinct_in_windows(places: np.ndarray, keys: np.ndarray, size: int, n: int) -> np.ndarray:
+    """How many different keys lie in each window of ``size`` of the ``n`` places."""
+    order = np.argsort(keys, kind="stable")
+    again = np.flatnonzero(keys[order[1:]] == keys[order[:-1]])
+    before = np.full(len(places), -1)
+    before[order[again + 1]] = places[order[again]]
+    # A key counts in the windows that begin after its last place and reach this one.
+    first = np.maximum(before, places - size) + 1
+    change = np.bincount(first, minlength=n + 1) - np.bincount(places + 1, minlength=n + 1)
+    return np.cumsum(change)[: max(0, n - size + 1)]
+
+
 def notices(templates: dict[str, list[str]] | None = None, min_dice: float = MIN_DICE):
     """Column function: the licences whose notices a text holds, by name, with
     the best Dice coefficient of each."""
     known = []
-    for licence, texts in (templates or TEMPLATES).items():
+    for licence, texts in (templates or usual_templates()).items():
         for text in texts:
-            known += [(licence, np.unique(grams(w.hashes, 2))) for _, _, w in _words([text]) if len(w.hashes) > 1]
+            known += [(licence, grams(w.hashes, 2)) for _, _, w in _words([text]) if len(w.hashes) > 1]
     every = np.unique(np.concatenate([s for _, s in known])) if known else np.zeros(0, np.uint64)
-
-    def alike(passage: np.ndarray, found: dict[str, float]) -> None:
-        for licence, template in known:
-            small, large = sorted((len(passage), len(template)))
-            if 2 * small >= min_dice * (small + large):
-                dice = 2 * len(np.intersect1d(passage, template, True)) / (small + large)
-                if dice >= min_dice:
-                    found[licence] = max(dice, found.get(licence, 0))
+    # Licence, words less one, different bigrams, which of all bigrams, and how many of them an alike passage has.
+    known = [(k, len(s), len(np.unique(s)), np.isin(every, s), min_dice / (2 - min_dice) * len(np.unique(s)) - 1e-9) for k, s in known]
 
     @F.arrow_udf("array<struct<licence: string, dice: double>>")
     def scanned(texts: pa.Array) -> pa.Array:
@@ -93,12 +110,34 @@ def notices(templates: dict[str, list[str]] | None = None, min_dice: float = MIN
             per_text = [{} for _ in starts[1:]]
             pairs = grams(words.hashes, 2)
             hits = np.flatnonzero(np.isin(pairs, every))
-            if len(hits):
-                for first in _passages(data, words):
-                    for p in np.unique(np.searchsorted(first, hits, "right") - 1):
-                        own = pairs[first[p] : first[p + 1] - 1]
-                        if len(own):
-                            alike(np.unique(own), per_text[np.searchsorted(words.bounds, first[p], "right") - 1])
+            text = np.searchsorted(words.bounds, hits, "right") - 1
+            inside = hits + 1 < words.bounds[text + 1]
+            hits, text = hits[inside], text[inside]
+            which = np.searchsorted(every, pairs[hits])
+            passages = _passages(data, words) if len(hits) else []
+            for licence, size, distinct, own, least in known:
+                mine = own[which]
+                at, of = hits[mine], text[mine]
+
+                def alike(i: int, dice: float) -> None:
+                    if dice >= min_dice:
+                        per_text[i][licence] = max(float(dice), per_text[i].get(licence, 0))
+
+                for i in np.flatnonzero(np.bincount(of, minlength=1) >= least):
+                    lo, hi = words.bounds[i], words.bounds[i + 1] - 1
+                    places = at[np.searchsorted(of, i) : np.searchsorted(of, i, "right")]
+                    if len(np.unique(pairs[places])) < least:
+                        continue
+                    for first in passages:
+                        p, n = np.unique(np.searchsorted(first, places, "right") - 1, return_counts=True)
+                        for k in p[n >= least]:
+                            a, b = np.searchsorted(places, [first[k], first[k + 1] - 1])
+                            both = len(np.unique(pairs[first[k] : first[k + 1] - 1])) + distinct
+                            alike(i, 2 * len(np.unique(pairs[places[a:b]])) / both)
+                    shared = _distinct_in_windows(places - lo, pairs[places], size, hi - lo)
+                    if shared.max(initial=0) >= least:
+                        held = _distinct_in_windows(np.arange(hi - lo), pairs[lo:hi], size, hi - lo)
+                        alike(i, (2 * shared / (held + distinct)).max())
             out += [[{"licence": k, "dice": v} for k, v in sorted(t.items())] for t in per_text]
         return pa.array(out, pa.list_(pa.struct([("licence", pa.string()), ("dice", pa.float64())])))
 

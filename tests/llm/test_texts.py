@@ -123,6 +123,17 @@ def test_licence_notices(spark):
     assert got == {0: ["MIT"], 1: ["MPL-2.0"], **{i: [] for i in range(2, len(texts))}}
 
 
+def test_notices_inside_longer_passages_and_full_texts(spark):
+    # Invented notice and prose around templates.
+    prose = "We went to the harbour and looked at all of the ships. " * 3
+    full = licences.usual_templates()
+    texts = ["Copyright 2024 Ann Lee. Released under the MIT License.", prose + licences.TEMPLATES["MPL-2.0"][0] + " " + prose, prose]
+    texts += [prose + " ".join(full[k][-1].split()) + prose for k in ("Apache-2.0", "BSD-3-Clause", "GPL-3.0")]
+    got = [{n.licence: n.dice for n in r.notices} for r in licences.licence_scan(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert got[:3] == [{"MIT": 1.0}, {"MPL-2.0": 1.0}, {}]
+    assert [g.get(k) for g, k in zip(got[3:], ("Apache-2.0", "BSD-3-Clause", "GPL-3.0"))] == [1.0] * 3
+
+
 def dice(a, b):
     pairs = lambda t: {p for w in [re.findall(r"\w+", t.lower())] for p in zip(w, w[1:])}
     return 2 * len(pairs(a) & pairs(b)) / (len(pairs(a)) + len(pairs(b)))
