@@ -2,8 +2,8 @@
 
 One bigram model is counted from toxic texts and one from ordinary texts. Both
 back off to word counts shared by the two, so an expression that either class has
-rarely seen says little. A word too rare for counts of its own is counted with
-other rare words of the same beginning, which joins the forms of inflected words. A text's evidence is the difference of its two
+rarely seen says little. What a rare word's counts leave open is taken from all words
+of the same beginning, which joins the forms of inflected words. A text's evidence is the difference of its two
 log-likelihoods per word: over the whole text, and over its most suspicious
 passage, so that a few insults in a long text still show. A logistic curve fitted
 on texts outside the counts turns the evidence into a probability.
@@ -24,12 +24,10 @@ from ledgerlens.llm.labels import labelled_sample
 from ledgerlens.llm.storage import written
 from ledgerlens.llm.words import PLAIN, as_longs, beginnings, grams, mix64, text_blocks, words_of
 
-# Labelled texts per class, a fifth of them for the curve; the most frequent
-# words and pairs that the models hold, and how often each must be due in the
-# smaller class for a difference between the classes to mean anything.
+# Labelled texts per class, a fifth of them for the curve; and how many words and
+# pairs the models hold besides those of toxic texts.
 SAMPLE_ROWS = 10_000
 MODEL_WORDS, MODEL_PAIRS = 100_000, 300_000
-LEAST_DUE = 3
 DISCOUNT = 0.75
 # Sightings in toxic texts at which an expression counts for half its difference.
 TRUSTED = 10
@@ -93,65 +91,63 @@ def _pair_counts(sample: DataFrame) -> DataFrame:
     )
 
 
-def _gains(pairs: DataFrame, words_kept: int, pairs_kept: int, least: int) -> Model:
-    counts = written(pairs, "word-pairs")
-    kinds = {"toxic": "toxic > 0", "plain": "plain > 0"}
-    sizes = counts.agg(F.sum("toxic"), F.sum("plain")).first()
-    least = least * sum(n or 0 for n in sizes) / max(1, min(n or 0 for n in sizes))
+def _gains(pairs: DataFrame, words_kept: int, pairs_kept: int) -> Model:
+    counts, spark = written(pairs, "word-pairs"), pairs.sparkSession
+    kinds = ("toxic", "plain")
+
+    def listed(table: DataFrame, n: Column, key: str, most: int) -> DataFrame:
+        """All that toxic texts say, and the most frequent of the rest."""
+        return table.where("toxic > 0").unionByName(table.where("toxic = 0").orderBy(n.desc(), key).limit(most))
+
     # Kneser-Ney counts a word by how many different words it follows.
-    def followers(pairs: DataFrame, key: str) -> pd.DataFrame:
-        return (
-            pairs.groupBy(F.col(key).alias("w"))
-            .agg(F.count("*").alias("both"), *[F.count_if(F.expr(c)).alias(k) for k, c in kinds.items()])
-            .where(F.col("both") >= least)
-            .orderBy(F.desc("both"), "w")
-            .limit(words_kept)
-            .toPandas()
-            .set_index("w")
-            .astype(float)
+    def followers(key: str) -> pd.DataFrame:
+        table = counts.groupBy(F.col(key).alias("w")).agg(
+            F.count("*").alias("both"), *[F.count_if(F.col(k) > 0).alias(k) for k in kinds], F.min("begun").alias("begun")
         )
+        return listed(table, F.col("both"), "w", words_kept).toArrow().to_pandas().set_index("w")
 
-    words = followers(counts, "w")
-    own = F.broadcast(counts.sparkSession.createDataFrame([(w,) for w in words.index.tolist()], "w bigint"))
-    words = pd.concat([words, followers(counts.join(own, "w", "left_anti"), "begun")])
-    words = words[~words.index.duplicated()]
-    contexts = (
-        counts.groupBy("u")
-        .agg(F.count("*").alias("both_kinds"), *[F.sum(k).alias(k) for k in kinds], *[F.count_if(F.expr(c)).alias(f"{k}_kinds") for k, c in kinds.items()])
-        .where(F.col("toxic") + F.col("plain") >= least)
-        .where("toxic > toxic_kinds AND plain > plain_kinds")
-        .orderBy(F.desc(F.col("toxic") + F.col("plain")), "u")
-        .limit(words_kept)
-        .toPandas()
-        .set_index("u")
-        .astype(float)
-    )
-    listed = (
-        counts.where(F.col("toxic") + F.col("plain") >= least)
-        .orderBy(F.desc(F.col("toxic") + F.col("plain")), "pair")
-        .limit(pairs_kept)
-        .toPandas()
-        .set_index("pair")
-    )
-    listed = listed[listed["u"].isin(contexts.index) & listed["w"].isin(words.index)]
     # How much a level backs off follows from the counts of both classes.
-    total = max(1.0, words["both"].sum())
-    word_left = min(0.5, DISCOUNT * len(words) / total)
-    of_pair = contexts.reindex(listed["u"]).set_index(listed.index)
-    pair_left = DISCOUNT * of_pair["both_kinds"] / (of_pair["toxic"] + of_pair["plain"])
-    logs = {}
-    for k in kinds:
-        seen = (words[k] - DISCOUNT).clip(lower=0)
-        word = (1 - word_left) * seen / max(1.0, seen.sum()) + word_left * words["both"] / total
-        seen = (listed[k] - DISCOUNT).clip(lower=0) / (of_pair[k] - DISCOUNT * of_pair[f"{k}_kinds"])
-        pair = (1 - pair_left) * seen + pair_left * word.reindex(listed["w"]).to_numpy()
-        logs[k] = np.log(word.astype(float)), np.log(pair.astype(float))
-    # Few sightings in toxic texts are weak evidence.
-    word, pair = (
-        ((a - b) * seen["toxic"] / (seen["toxic"] + TRUSTED)).sort_index()
-        for a, b, seen in zip(logs["toxic"], logs["plain"], (words, listed))
+    def of_words(table: pd.DataFrame) -> pd.DataFrame:
+        """Each class's share of the words, by their share in both."""
+        total = max(1, table["both"].sum())
+        left = min(0.5, DISCOUNT * len(table) / total)
+        seen = {k: (table[k] - DISCOUNT).clip(lower=0) for k in kinds}
+        return pd.DataFrame({k: (1 - left) * s / max(1.0, s.sum()) * total / table["both"] + left for k, s in seen.items()})
+
+    def gain(shares: pd.DataFrame, table: pd.DataFrame) -> pd.Series:
+        """Few sightings in toxic texts are weak evidence."""
+        return np.log(shares["toxic"] / shares["plain"]) * table["toxic"] / (table["toxic"] + TRUSTED)
+
+    # What few sightings leave open, the next level tells: a pair's last word, a word's beginning.
+    words, begun = followers("w"), followers("begun")
+    group, bent = gain(of_words(begun), begun), of_words(words)
+    word = gain(bent, words) + group.reindex(words["begun"]).fillna(0).to_numpy() * TRUSTED / (words["both"] + TRUSTED)
+    last = pa.table({"w": pa.array(words.index, pa.int64()), **{c: pa.array(v, pa.float64()) for c, v in (("t", bent["toxic"]), ("p", bent["plain"]), ("gain", word))}})
+    contexts = counts.groupBy("u").agg(
+        F.count("*").alias("kinds"),
+        F.sum(F.col("toxic") + F.col("plain")).alias("all"),
+        *[F.sum(F.greatest(F.col(k) - DISCOUNT, F.lit(0.0))).alias(f"{k}_seen") for k in kinds],
+    )
+
+    # Where a class has seen little of a context, the pair's share in both holds, bent as its last word's.
+    def share(k: str, bent: str) -> str:
+        left = f"{DISCOUNT}D * kinds"
+        return f"(greatest({k} - {DISCOUNT}D, 0D) + {left} * (toxic + plain) / all * {bent}) / ({k}_seen + {left})"
+
+    pair = (
+        listed(counts, F.col("plain"), "pair", pairs_kept)
+        .join(contexts, "u")
+        .join(written(spark.createDataFrame(last), "word-gains"), "w")
+        .selectExpr(
+            "pair",
+            f"ln(({share('toxic', 't')}) / ({share('plain', 'p')})) * toxic / (toxic + {TRUSTED})"
+            f" + gain * {TRUSTED} / (toxic + plain + {TRUSTED}) AS gain",
+        )
+        .toArrow()
     )
-    return Model(word.index.to_numpy(np.int64), word.to_numpy(), pair.index.to_numpy(np.int64), pair.to_numpy(), np.zeros(3))
+    keys, gains = pair["pair"].to_numpy(), pair["gain"].to_numpy()
+    order, word = np.argsort(keys), pd.concat([word, group[~group.index.isin(word.index)]]).sort_index()
+    return Model(word.index.to_numpy(np.int64), word.to_numpy(float), keys[order], gains[order], np.zeros(3))
 
 
 def _found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,7 +212,7 @@ def train(
     both classes, every text gets the same score."""
     sample = written(labelled_sample(docs, labels, label_col, rows, id_col, text_col), "toxicity-sample")
     aside = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0
-    model = _gains(_pair_counts(sample.where(~aside)), MODEL_WORDS, MODEL_PAIRS, LEAST_DUE)
+    model = _gains(_pair_counts(sample.where(~aside)), MODEL_WORDS, MODEL_PAIRS)
 
     @F.arrow_udf("struct<whole: double, passage: double>")
     def measured(texts: pa.Array) -> pa.Array:
@@ -234,7 +230,7 @@ def train(
 def probability(spark: SparkSession, model: Model, texts: Column | str) -> Column:
     """How likely each text is toxic, from 0 to 1. Null and empty texts have no
     evidence and get what that means."""
-    shared = spark.sparkContext.broadcast(model)  # bounded by MODEL_WORDS and MODEL_PAIRS
+    shared = spark.sparkContext.broadcast(model)  # bounded by the labelled sample
 
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

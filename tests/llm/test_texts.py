@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -105,6 +106,18 @@ def test_classifiers_learn_and_take_odd_texts(spark):
     assert sum((r.good > 0.7) == (r.doc_id % 4 != 0) for r in tested) >= 0.9 * len(tested)
 
 
+def test_rare_words_of_toxic_texts_count(spark):
+    # Invented texts; both insults are made up for the test, and the second is rare.
+    rng = random.Random(5)
+    words = [a + b for a in "ka lo mi ne pu ra so ti".split() for b in "ban del fin gor hun jal".split()]
+    more = lambda i: ["zorgle"] * (i % 10 == 0) + ["quimbo"] * (i % 100 == 0)
+    texts = [" ".join(rng.choices(words, k=40) + more(i) + rng.choices(words, k=9)) for i in range(1000)]
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(1000)], "doc_id long, toxic int")
+    model = toxicity.train(frame(spark, texts), labels)
+    rare, unseen = toxicity.evidence(model, pa.array(["quimbo", "vexxle"]))[:, 0]
+    assert rare > unseen == 0
+
+
 def test_classifiers_without_labels(spark):
     docs, none = frame(spark, ODD), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for module in (toxicity, quality):
