@@ -38,8 +38,18 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id."""
-    return _without(docs, near_duplicates(docs, percent=NEAR_PERCENT, bands=NEAR_BANDS).where("NOT kept"))
+    """One row of each near-duplicate group, that with the smallest id. Repeated
+    rows and rows without an id are members like all others; rows without words
+    are repeated only if they have the same id."""
+    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(rows, id_col="_row", percent=NEAR_PERCENT, bands=NEAR_BANDS)
+    empty = F.col("n_shingles") == 0
+    kept = (
+        groups.join(rows.select("_row", "doc_id"), "_row")
+        .groupBy(empty, F.when(empty, F.col("doc_id")), F.when(~empty | F.col("doc_id").isNull(), F.col("component_id")))
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    )
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

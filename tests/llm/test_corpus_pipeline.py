@@ -15,3 +15,13 @@ def test_near_copies_from_four_fifths_are_dropped(spark):
     rows = [(i, " ".join(t)) for i, t in enumerate(texts, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3, 4}
+
+
+def test_one_row_of_repeated_rows_and_rows_without_id_stays(spark):
+    # Invented texts.
+    text, other = " ".join(f"a{i}" for i in range(200)), " ".join(f"b{i}" for i in range(200))
+    near = text.replace("a100 ", "new ")
+    rows = [(5, text), (5, text), (None, text), (None, near), (3, near), (None, other), (None, other), (8, ""), (8, ""), (9, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(3, near), (None, other), (8, ""), (9, None), (None, "")], key=str)
