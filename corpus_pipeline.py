@@ -22,14 +22,18 @@ NEAR_PERCENT, NEAR_BANDS = 80, 30
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are probably not toxic."""
+    """Documents that are probably not toxic; all, if there are no labels to learn from."""
     model = toxicity.train(docs, read_table(spark, data_dir, "labels"))
+    if not (len(model.words) and model.curve.any()):
+        return docs
     return docs.where(toxicity.probability(spark, model, F.col("text")) < jobs.TOXIC_FROM)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of good quality."""
+    """Documents of good quality; all, if there are no labels to learn from."""
     weights = quality.train(docs, read_table(spark, data_dir, "labels"))
+    if not weights.any():
+        return docs
     return docs.where(quality.probability(spark, weights, F.col("text")) >= jobs.GOOD_FROM)
 
 

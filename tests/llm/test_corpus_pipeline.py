@@ -1,5 +1,7 @@
 """Pipeline stages on small invented texts."""
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -25,3 +27,14 @@ def test_one_row_of_repeated_rows_and_rows_without_id_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert sorted(got, key=str) == sorted([(3, near), (None, other), (8, ""), (9, None), (None, "")], key=str)
+
+
+@pytest.mark.parametrize("ids", [[], [100, 101, 102, 103]])
+def test_filters_keep_all_without_usable_labels(spark, scratch_dir, ids):
+    # Invented texts; the labels are of no document here.
+    folder = str(scratch_dir / f"labels-{len(ids)}")
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in ids], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    docs = spark.createDataFrame([(1, "one text"), (2, "another text"), (3, None)], "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.keep_good):
+        assert stage(spark, docs, folder).count() == 3
