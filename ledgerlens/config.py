@@ -109,6 +109,7 @@ class Thresholds:
     gap_under_pct: float = 30.0
     flagged_sample_k: int = 20
     top_vendors_k: int = 10
+    unusual_over: float = 3.0
 
 
 DEFAULT_THRESHOLDS = Thresholds()

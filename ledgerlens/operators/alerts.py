@@ -117,35 +117,32 @@ def _ledger_totals(anchored: DataFrame, th: Thresholds) -> DataFrame:
     )
 
 
-def _vendor_fold(ledger: DataFrame, th: Thresholds) -> Column:
-    """Scalar ``struct(chronic_n, chronic_names, top, named_amt)`` from one
-    hash aggregate per vendor (counts and sums only, combined map-side),
-    folded by a global aggregate over one row per vendor."""
-    per = (
-        ledger.where("vendor_name IS NOT NULL")
-        .groupBy("vendor_name")
-        .agg(
-            F.expr(f"count_if({PAYMENT_SQL})").alias("pay_n"),
-            F.expr(f"count_if(coalesce({PAYMENT_SQL} AND on_time = 'No', false))").alias("late_n"),
-            F.expr(f"count_if({PAYMENT_SQL} AND on_time IS NOT NULL)").alias("answered_n"),
-            F.expr(f"count_if({VENDOR_SQL})").alias("vendor_n"),
-            F.expr(
-                f"coalesce(sum(CASE WHEN {VENDOR_SQL} THEN coalesce(amount_spent, {ZERO}) END), "
-                "CAST(0 AS DECIMAL(28,2)))"
-            ).alias("vendor_amt"),
-        )
-    )
+# Counts and sums per vendor that the vendor rules read.
+VENDOR_FIGURES = {
+    "pay_n": f"count_if({PAYMENT_SQL})",
+    "late_n": f"count_if(coalesce({PAYMENT_SQL} AND on_time = 'No', false))",
+    "answered_n": f"count_if({PAYMENT_SQL} AND on_time IS NOT NULL)",
+    "vendor_n": f"count_if({VENDOR_SQL})",
+    "vendor_amt": f"coalesce(sum(CASE WHEN {VENDOR_SQL} THEN coalesce(amount_spent, {ZERO}) END), CAST(0 AS DECIMAL(28,2)))",
+}
+
+
+def fold_vendors(per: DataFrame, th: Thresholds, *keys: str) -> DataFrame:
+    """``chronic_n``, ``chronic_names``, ``top`` and ``named_amt`` (per ``keys``)
+    from one row per vendor with the ``VENDOR_FIGURES``."""
     chronic = (
         f"(pay_n > 0 AND answered_n >= {int(th.chronic_min_n)} "
         f"AND try_divide(CAST(late_n AS DOUBLE), CAST(pay_n AS DOUBLE)) >= {float(th.chronic_min_rate)!r})"
     )
     marked = per.selectExpr(
+        *keys,
         f"CASE WHEN {chronic} THEN CAST(late_n AS DOUBLE) / CAST(pay_n AS DOUBLE) END AS _c_rate",
         f"CASE WHEN {chronic} THEN vendor_name END AS _c_name",
         "vendor_n > 0 AS _named",
         "vendor_name",
         "vendor_amt",
     ).selectExpr(
+        *keys,
         "_c_rate",
         "_c_name",
         "concat(_c_name, ' (', CAST(CAST(bround(_c_rate * 100.0, 0) AS BIGINT) AS STRING), "
@@ -154,7 +151,7 @@ def _vendor_fold(ledger: DataFrame, th: Thresholds) -> Column:
         "CASE WHEN _named THEN struct(-vendor_amt AS k, vendor_name) END AS _top_order",
         "CASE WHEN _named THEN vendor_amt END AS _named_amt",
     )
-    folded = marked.agg(
+    return marked.groupBy(*keys).agg(
         F.expr("count(_c_name)").alias("chronic_n"),
         F.expr(
             "listagg(_c_item, ', ') WITHIN GROUP (ORDER BY _c_rate DESC, _c_name ASC)"
@@ -162,7 +159,17 @@ def _vendor_fold(ledger: DataFrame, th: Thresholds) -> Column:
         F.expr("min_by(_top, _top_order)").alias("top"),
         F.expr("sum(_named_amt)").alias("named_amt"),
     )
-    return folded.select(F.struct("*")).scalar()
+
+
+def _vendor_fold(ledger: DataFrame, th: Thresholds) -> Column:
+    """Scalar struct of ``fold_vendors`` from one hash aggregate per vendor (counts
+    and sums only, combined map-side)."""
+    per = (
+        ledger.where("vendor_name IS NOT NULL")
+        .groupBy("vendor_name")
+        .agg(*[F.expr(sql).alias(name) for name, sql in VENDOR_FIGURES.items()])
+    )
+    return fold_vendors(per, th).select(F.struct("*")).scalar()
 
 
 def first_seen_approvers(ledger: DataFrame) -> Column:
@@ -196,8 +203,15 @@ def alert_summary(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> Dat
     withs = totals.withColumn("_vendors", _vendor_fold(ledger, th)).withColumn(
         "approvers", first_seen_approvers(ledger)
     )
+    return rule_inputs(withs)
+
+
+def rule_inputs(figures: DataFrame, *keys: str) -> DataFrame:
+    """What the rules read (after ``keys``), from the ledger's totals, its
+    ``_anchor``, the folded ``_vendors`` and the ``approvers``."""
     dim = "day(last_day(make_date(_anchor.year, _anchor.month, 1)))"
-    return withs.selectExpr(
+    return figures.selectExpr(
+        *keys,
         "overdue_n",
         "overdue_amt",
         "upcoming_n",
@@ -395,16 +409,17 @@ RULE_BUILDERS = {
 }
 
 
-def _expand(summary: DataFrame, rules: tuple[str, ...], th: Thresholds) -> DataFrame:
+def fired_alerts(summary: DataFrame, rules: tuple[str, ...], th: Thresholds, *keys: str) -> DataFrame:
+    """The alerts that fire on each row of rule inputs, after its ``keys``."""
     structs = ", ".join(RULE_BUILDERS[r](th) for r in rules)
-    return summary.selectExpr(f"inline(filter(array({structs}), a -> a IS NOT NULL))")
+    return summary.selectExpr(*keys, f"inline(filter(array({structs}), a -> a IS NOT NULL))")
 
 
 def evaluate_rule(
     ledger: DataFrame, rule_id: str, th: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Zero or one alert row for one rule."""
-    return _expand(alert_summary(ledger, th), (rule_id,), th)
+    return fired_alerts(alert_summary(ledger, th), (rule_id,), th)
 
 
 def alert_overdue(ledger: DataFrame, th: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -455,7 +470,7 @@ def alert_feed(
     ``tier_rank`` comes from the tier table when one is given. The window
     that numbers positions sees at most nine rows.
     """
-    fired = _expand(alert_summary(ledger, th), RULES, th)
+    fired = fired_alerts(alert_summary(ledger, th), RULES, th)
     if alert_tiers is not None:
         ranks = alert_tiers.select("tier", F.col("tier_rank").cast("int").alias("_rank"))
         fired = fired.join(ranks, "tier", "left").withColumn(

@@ -6,10 +6,10 @@ the bookkeeping system; these jobs measure them, they do not re-detect them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import ne, pct
+from ledgerlens.functions.columns import ne, pct, total
 from ledgerlens.operators.scopes import is_expense, is_receipt
 from ledgerlens.operators.vendors import with_share
 
@@ -77,3 +77,43 @@ def approval_breakdown(ledger: DataFrame) -> DataFrame:
 def workflow_paths(ledger: DataFrame) -> DataFrame:
     """Expense count per automation path, most frequent first."""
     return _frequencies(ledger, "automation_status").orderBy(F.desc("n"), F.asc("automation_status"))
+
+
+# What keeps an expense from being processed without a person. A flag that isn't
+# plainly No is an obstacle, a missing one too.
+OBSTACLES = {
+    "anomaly": "NOT (anomaly_flag <=> 'No')",
+    "budget": "NOT (budget_alert <=> 'No')",
+    "duplicate": "NOT (duplicate_flag <=> 'No')",
+    "approval": "approval_status <=> 'Pending Review'",
+}
+
+
+def automation_breaks(ledger: DataFrame) -> DataFrame:
+    """Expenses per category and obstacle, those with no other obstacle
+    (``sole_n``), and how many percent points the category's straight-through
+    rate would gain without it (``gain_pct``).
+
+    Expenses are counted per category and set of obstacles first; only these few
+    counts are spread over the single obstacles.
+    """
+    held = F.expr("filter(array(" + ", ".join(f"IF({sql}, '{name}', NULL)" for name, sql in OBSTACLES.items()) + "), o -> o IS NOT NULL)")
+    sets = (
+        ledger.where(is_expense())
+        .groupBy("spending_category", held.alias("held"))
+        .agg(F.count(F.lit(1)).alias("n"), total("amount_spent").alias("spent"))
+    )
+    whole = F.sum("n").over(Window.partitionBy("spending_category"))
+    return (
+        sets.withColumn("expenses", whole)
+        .withColumn("obstacle", F.explode("held"))
+        .groupBy("spending_category", "obstacle")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("spent").cast("decimal(28,2)").alias("amount_spent"),
+            F.sum(F.when(F.size("held") == 1, F.col("n")).otherwise(0)).alias("sole_n"),
+            F.max("expenses").alias("expenses"),
+        )
+        .select("*", (F.col("sole_n") / F.col("expenses") * 100.0).alias("gain_pct"))
+        .drop("expenses")
+    )

@@ -2,7 +2,7 @@
 
 Each takes the typed ledger and returns the qualifying rows with their
 ``row_seq`` and the listing's columns. A ledger that carries ``row_seq`` already
-is only filtered; otherwise its rows are ledger first, so positions count every
+is only filtered; otherwise its rows are numbered first, so positions count every
 ledger row.
 """
 
@@ -19,16 +19,18 @@ from ledgerlens.sources.ledger import first_rows_numbered, number_matching
 INVOICE_COLUMNS = ("txn_id", "vendor_name", "due_date", "amount_spent")
 
 
-def _listed(ledger: DataFrame, condition: Column, *columns: str) -> DataFrame:
+def listed(ledger: DataFrame, condition: Column, *columns: str, whole: DataFrame | None = None) -> DataFrame:
+    """``row_seq`` and ``columns`` of the rows that meet ``condition``. Where other
+    tables were joined to the ledger, ``whole`` is the ledger without them."""
     if "row_seq" in ledger.columns:
         return ledger.where(condition).select("row_seq", *columns)
-    return number_matching(ledger, condition, columns)
+    return number_matching(ledger, condition, columns, whole=whole)
 
 
 def overdue_invoices(ledger: DataFrame, as_of: Column | None = None) -> DataFrame:
     """``Pending`` invoices due strictly before the as-of date."""
     as_of = as_of if as_of is not None else as_of_value(ledger)
-    return _listed(ledger, (F.col("payment_status") == "Pending") & (F.col("due_date") < as_of), *INVOICE_COLUMNS)
+    return listed(ledger, (F.col("payment_status") == "Pending") & (F.col("due_date") < as_of), *INVOICE_COLUMNS)
 
 
 def upcoming_payments(
@@ -39,28 +41,28 @@ def upcoming_payments(
     # Days from as-of to due, tested against 0..days in one expression, so the
     # as-of subquery is referenced (and run) once.
     ahead = F.datediff(F.col("due_date"), as_of)
-    return _listed(ledger, (F.col("payment_status") == "Pending") & ahead.isin(list(range(days + 1))), *INVOICE_COLUMNS)
+    return listed(ledger, (F.col("payment_status") == "Pending") & ahead.isin(list(range(days + 1))), *INVOICE_COLUMNS)
 
 
 def missing_receipts(ledger: DataFrame) -> DataFrame:
     """Expenses whose receipt field is exactly ``No``."""
-    return _listed(ledger, is_expense() & (F.col("receipt_attached") == "No"), "txn_id", "vendor_name", "amount_spent")
+    return listed(ledger, is_expense() & (F.col("receipt_attached") == "No"), "txn_id", "vendor_name", "amount_spent")
 
 
 def pending_approvals(ledger: DataFrame) -> DataFrame:
     """Expenses in ``Pending Review`` with who must approve them."""
-    return _listed(ledger, is_expense() & (F.col("approval_status") == "Pending Review"), "txn_id", "approver", "amount_spent")
+    return listed(ledger, is_expense() & (F.col("approval_status") == "Pending Review"), "txn_id", "approver", "amount_spent")
 
 
 def late_payments(ledger: DataFrame) -> DataFrame:
     """Payment rows whose on-time answer is exactly ``No``."""
-    return _listed(ledger, is_payment() & (F.col("on_time") == "No"), "txn_id", "vendor_name", "days_to_pay")
+    return listed(ledger, is_payment() & (F.col("on_time") == "No"), "txn_id", "vendor_name", "days_to_pay")
 
 
 def review_queue(ledger: DataFrame) -> DataFrame:
     """Every row flagged for review, in file order, with flags and note."""
     return (
-        _listed(
+        listed(
             ledger,
             F.col("review_required") == "Yes",
             "txn_id",
@@ -77,10 +79,10 @@ def review_queue(ledger: DataFrame) -> DataFrame:
 
 
 def flagged_sample(ledger: DataFrame, k: int = 20) -> DataFrame:
-    """The first ``k`` review rows in file order, ledger 1..k.
+    """The first ``k`` review rows in file order, numbered 1..k.
 
-    Takes the typed ledger (ledger or not): only the few line blocks that
-    hold the first ``k`` review rows are ledger, so listing twenty rows
+    Takes the typed ledger (numbered or not): only the few line blocks that
+    hold the first ``k`` review rows are numbered, so listing twenty rows
     never shuffles the whole ledger. The window adding ``position`` sees k rows.
     """
     source = ledger.drop("row_seq") if "row_seq" in ledger.columns else ledger
@@ -101,7 +103,7 @@ def compliance_gaps(ledger: DataFrame) -> DataFrame:
     """Expenses with no receipt or flagged as duplicates, in file order."""
     gap = (F.col("receipt_attached") == "No") | (F.col("duplicate_flag") == "Yes")
     return (
-        _listed(
+        listed(
             ledger,
             is_expense() & F.coalesce(gap, F.lit(False)),
             "txn_id",
@@ -121,12 +123,12 @@ SLICE_COLUMNS = ("txn_id", "txn_date", "day", "revenue", "amount_spent")
 
 def month_slice(ledger: DataFrame, year: int, month: int) -> DataFrame:
     """Rows stored under one (year, month); ``txn_date`` is not consulted."""
-    return _listed(ledger, (F.col("year") == year) & (F.col("month") == month), *SLICE_COLUMNS)
+    return listed(ledger, (F.col("year") == year) & (F.col("month") == month), *SLICE_COLUMNS)
 
 
 def current_month_slice(ledger: DataFrame) -> DataFrame:
     """``month_slice`` of the ledger's current period."""
-    return _listed(ledger, is_current_period(ledger), *SLICE_COLUMNS)
+    return listed(ledger, is_current_period(ledger), *SLICE_COLUMNS)
 
 
 
@@ -136,7 +138,7 @@ def duplicate_candidates(ledger: DataFrame) -> DataFrame:
     (``group_n``) and its first row. Names compare exactly."""
     keys = ["vendor_name", "amount_spent", "txn_date"]
     complete = F.expr(" AND ".join(f"{k} IS NOT NULL" for k in keys)) & (F.col("vendor_name") != NA)
-    rows = _listed(ledger, is_expense() & complete, "txn_id", "txn_date", "vendor_name", "amount_spent", "duplicate_flag")
+    rows = listed(ledger, is_expense() & complete, "txn_id", "txn_date", "vendor_name", "amount_spent", "duplicate_flag")
     groups = rows.groupBy(*keys).agg(F.count("*").alias("group_n"), F.min("row_seq").alias("first_row_seq")).where("group_n > 1")
     return rows.join(groups, keys).select(
         "row_seq", "txn_id", "txn_date", "vendor_name", "amount_spent", "duplicate_flag", "group_n", "first_row_seq"

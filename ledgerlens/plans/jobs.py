@@ -17,7 +17,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.config import DEFAULT_THRESHOLDS as TH
-from ledgerlens.operators import alerts, backoffice, calendar, finance, listings, scopes, vendors
+from ledgerlens.operators import (
+    alert_parts,
+    alerts,
+    arrivals,
+    backoffice,
+    calendar,
+    finance,
+    listings,
+    procurement,
+    scopes,
+    unusual,
+    vendors,
+)
 from ledgerlens.operators.scorecard import compliance_scorecard as _scorecard
 from ledgerlens.plans import ingest, kpis, report
 from ledgerlens.plans.storage import warehouse_dir, write_new
@@ -41,6 +53,10 @@ def _numbered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return ledger, number_rows(ledger)
 
 
+def _run_name() -> str:
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 # ---- sources ---------------------------------------------------------------
 
 
@@ -275,6 +291,49 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.dashboard_kpis(_ledger(spark, data_dir))
 
 
+def automation_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return backoffice.automation_breaks(_ledger(spark, data_dir))
+
+
+def unusual_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unusual.unusual_expenses(_ledger(spark, data_dir), TH.unusual_over)
+
+
+def flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unusual.flag_audit(_ledger(spark, data_dir), TH.unusual_over)
+
+
+# ---- procurement -----------------------------------------------------------
+
+
+def payables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return procurement.payables_aging(_ledger(spark, data_dir))
+
+
+def vendor_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return procurement.vendor_master(_ledger(spark, data_dir))
+
+
+def set_aside_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the statement as CSV for reviewers, into a new folder in the
+    warehouse (``set_aside_statement/<UTC time>-<id>``), and return it."""
+    statement = procurement.set_aside_statement(_ledger(spark, data_dir))
+    return report.export_table(statement, f"{warehouse_dir(spark)}/set_aside_statement/{_run_name()}")
+
+
+# ---- arrivals --------------------------------------------------------------
+
+
+def month_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return arrivals.month_revisions(load_ledger(t.rows, t.files), t.files)
+
+
+def reconcile_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return arrivals.reconcile_exports(t.rows, t.files, t.trailers)
+
+
 # ---- alerts and report -----------------------------------------------------
 
 
@@ -336,6 +395,11 @@ def active_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.active_alerts(ranked_alerts(spark, data_dir))
 
 
+def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir)
+    return alert_parts.alert_digest(load_ledger(t.rows, t.files), t.files)
+
+
 def compliance_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     return _scorecard(load_ledger(t.rows, t.files), t.scorecard_floors)
@@ -347,8 +411,7 @@ def compliance_report(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     Earlier reports stay, so a failed run loses nothing."""
     t = read_tables(spark, data_dir)
     ledger = load_ledger(t.rows, t.files)
-    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    out = f"{warehouse_dir(spark)}/compliance_report/{run}"
+    out = f"{warehouse_dir(spark)}/compliance_report/{_run_name()}"
     return report.export_report(spark, ledger, t.alert_tiers, t.scorecard_floors, out, fmt)
 
 

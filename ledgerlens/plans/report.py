@@ -111,3 +111,12 @@ def _read_section(spark: SparkSession, path: str, name: str, fmt: str, schema) -
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"')
     return reader.format(fmt).load(f"{path.rstrip('/')}/{name}")
+
+
+def export_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a small result to the new folder ``path``: as one CSV file with a header
+    (``csv``) and as Parquet (``table``), from which it is returned."""
+    df.coalesce(1).write.parquet(f"{path}/table")
+    table = df.sparkSession.read.schema(df.schema).parquet(f"{path}/table")
+    table.write.option("header", True).option("escape", '"').csv(f"{path}/csv")
+    return table

@@ -41,3 +41,11 @@ def write_new(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), view
         columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in df.schema)
         spark.sql(f"CREATE OR REPLACE VIEW `{view}` AS SELECT {columns} FROM parquet.`{folder}`")
     return result
+
+
+def intermediate(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's result to a new table below the checkpoint folder and read it
+    from there: later steps don't repeat it, nor does a lost executor."""
+    path = f"{checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

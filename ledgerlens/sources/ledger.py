@@ -129,19 +129,20 @@ def number_rows(ledger: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
 
 
 def number_matching(
-    ledger: DataFrame, condition: Column, columns: tuple[str, ...], block: int = ROW_BLOCK
+    ledger: DataFrame, condition: Column, columns: tuple[str, ...], block: int = ROW_BLOCK, whole: DataFrame | None = None
 ) -> DataFrame:
     """``row_seq`` and ``columns`` of the rows that meet ``condition``.
 
     Every row counts towards the positions, but rows that do not qualify travel
-    through the numbering shuffle without their columns.
+    through the numbering shuffle without their columns. ``whole`` has the same
+    rows as ``ledger`` and is cheaper to count, if ``ledger`` was joined.
     """
     rows = _with_block(ledger, block).select(
         "src_file", "_blk", "line_no", F.when(condition, F.struct(*columns)).alias("_row")
     )
     in_block = Window.partitionBy("src_file", "_blk").orderBy("line_no")
     kept = rows.withColumn("_rn", F.row_number().over(in_block)).where("_row IS NOT NULL")
-    return kept.join(block_offsets(ledger, block), ["src_file", "_blk"]).select(
+    return kept.join(block_offsets(ledger if whole is None else whole, block), ["src_file", "_blk"]).select(
         (F.col("_off") + F.col("_rn")).cast("bigint").alias("row_seq"), "_row.*"
     )
 

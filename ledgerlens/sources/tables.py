@@ -1,4 +1,4 @@
-"""The four input tables of a ledger folder."""
+"""The input tables of a ledger folder."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class LedgerTables:
-    """Raw exports (one row per CSV record), the file arrivals, and the two
-    small lookup tables (alert tiers and scorecard floors) of one folder.
+    """Raw exports (one row per CSV record), the file arrivals and control figures,
+    and the two small lookup tables (alert tiers and scorecard floors) of one folder.
 
     Each table is opened on first use, so a job that needs two tables does
     not list or read the footers of the other two.
@@ -31,6 +31,10 @@ class LedgerTables:
     def files(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "ledger_files")
 
+    @cached_property
+    def trailers(self) -> DataFrame:
+        return read_table(self.spark, self.data_dir, "export_trailers")
+
     @cached_property
     def alert_tiers(self) -> DataFrame:
         return read_table(self.spark, self.data_dir, "alert_tiers")

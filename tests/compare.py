@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("ledger_rows", "ledger_files", "alert_tiers", "scorecard_floors")
+TABLES = ("ledger_rows", "ledger_files", "export_trailers", "alert_tiers", "scorecard_floors")
 
 
 def duck_rows(sql: str, data_dir: Path) -> tuple[list[str], list[tuple]]:
