@@ -465,12 +465,13 @@ def alert_feed(
     alert_tiers: DataFrame | None = None,
     th: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Every fired alert, ranked by tier then rule order, with ``position``.
+    """Every fired alert, ranked by tier then rule order, with ``position``."""
+    return ranked(fired_alerts(alert_summary(ledger, th), RULES, th), alert_tiers)
 
-    ``tier_rank`` comes from the tier table when one is given. The window
-    that numbers positions sees at most nine rows.
-    """
-    fired = fired_alerts(alert_summary(ledger, th), RULES, th)
+
+def ranked(fired: DataFrame, alert_tiers: DataFrame | None = None) -> DataFrame:
+    """``fired`` alerts with their ``position``. ``tier_rank`` comes from the tier
+    table when one is given. The window that numbers positions sees at most nine rows."""
     if alert_tiers is not None:
         ranks = alert_tiers.select("tier", F.col("tier_rank").cast("int").alias("_rank"))
         fired = fired.join(ranks, "tier", "left").withColumn(

@@ -66,6 +66,11 @@ def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_ledger(spark, t.rows, t.files, path, view=LEDGER_TABLE)
 
 
+def ingest_csv(spark: SparkSession, export_dir: str, view: str = LEDGER_TABLE) -> DataFrame:
+    """Load the folder's CSV files into the typed ledger; files loaded before are replaced."""
+    return ingest.ingest_csv(spark, export_dir, f"{warehouse_dir(spark)}/{view}", view)
+
+
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir)
     return _rejected(t.files, t.rows)

@@ -10,8 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from ledgerlens.config import (
+    DATE_COLUMNS,
     DOUBLE_COLUMNS,
     INT_COLUMNS,
     LEDGER_COLUMNS,
@@ -30,6 +42,22 @@ ROW_BLOCK = 1 << 16
 TYPED_COLUMNS = ("src_file", "line_no") + LEDGER_COLUMNS
 
 
+def _column_type(name: str) -> DataType:
+    for names, kind in (
+        (INT_COLUMNS, IntegerType()),
+        (MONEY_COLUMNS, DecimalType(18, 2)),
+        (DOUBLE_COLUMNS, DoubleType()),
+        (DATE_COLUMNS, DateType()),
+        (("line_no",), LongType()),
+    ):
+        if name in names:
+            return kind
+    return StringType()
+
+
+LEDGER_SCHEMA = StructType([StructField(name, _column_type(name)) for name in TYPED_COLUMNS])
+
+
 def _sql_text(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
