@@ -13,7 +13,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_pairs, hidden_markov, licences, neighbours, quality, token_spans, toxicity, web_archive
+from ledgerlens.llm import (
+    byte_pairs,
+    filter_audit,
+    hidden_markov,
+    licences,
+    neighbours,
+    quality,
+    quality_rules,
+    token_spans,
+    toxicity,
+    web_archive,
+)
 from ledgerlens.llm.decontamination import benchmark_overlap
 from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.storage import new_folder, read_table
@@ -111,3 +122,13 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licences.licence_scan(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove in every order, per language."""
+    return filter_audit.filter_orders(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document by quality rules with certified cutoffs for each language."""
+    return quality_rules.judged(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
