@@ -61,10 +61,14 @@ def failed_filters(text: Column | str) -> Column:
     return F.arrow_udf(masks, "bigint")(text)
 
 
-def _possible_repeats(facts: DataFrame, hashes: list[str], counters: int) -> Column:
-    """Whether all counters of a text stand above one."""
-    cell = lambda h: F.pmod(F.col(h), F.lit(counters))
-    counts = facts.select(F.explode(F.array_distinct(F.array(*map(cell, hashes)))).alias("cell")).groupBy("cell").count()
+def _hashes(text: Column) -> list[Column]:
+    return [F.xxhash64(F.lit(i), text).alias(f"h{i}") for i in range(HASHES)]
+
+
+def _possible_repeats(facts: DataFrame, counters: int) -> Column:
+    """Whether all counters of a text stand above one, from its hashes."""
+    cells = [F.pmod(F.col(f"h{i}"), F.lit(counters)) for i in range(HASHES)]
+    counts = facts.select(F.explode(F.array_distinct(F.array(*cells))).alias("cell")).groupBy("cell").count()
     # Counters above one as bits, 64 in a number.
     bits = F.expr("bit_or(shiftleft(1L, CAST(cell % 64 AS INT)))")
     table = counts.where("count > 1").groupBy(F.expr("cell div 64").alias("place")).agg(bits.alias("bits")).toPandas()
@@ -80,28 +84,28 @@ def _possible_repeats(facts: DataFrame, hashes: list[str], counters: int) -> Col
                 out &= (shared.value[at >> 6] >> (at & 63) & 1).astype(bool)
             yield pa.array(out)
 
-    return F.arrow_udf(found, "boolean")(*map(cell, hashes))
+    return F.arrow_udf(found, "boolean")(*cells)
 
 
 def failures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_col: str = "lang") -> DataFrame:
     """``id``, ``part`` and ``mask`` of every row. A row without an id is nobody's
     earlier copy and fails no filter for being one; so do rows repeated with their id."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    hashes = [f"h{i}" for i in range(HASHES)]
     facts = written(
         docs.select(
             F.col(id_col).alias("id"),
             F.coalesce(F.col(part_col), F.lit("")).alias("part"),
             failed_filters(F.col(text_col)).alias("mask"),
-            *[F.xxhash64(F.lit(i), text).alias(h) for i, h in enumerate(hashes)],
+            *_hashes(text),
         ),
         "filter-facts",
     )
     rows = facts.count()
     counters = min(MAX_COUNTERS, max(64, 1 << (COUNTERS_PER_TEXT * rows).bit_length()))
-    marked = written(facts.select("id", "part", "mask", _possible_repeats(facts, hashes, counters).alias("possible")), "filter-masks")
-    repeats = marked.where("possible AND id IS NOT NULL").select("id").distinct()
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(repeats, "id", "left_semi")
+    possible = _possible_repeats(facts, counters)
+    marked = facts.select("id", "part", "mask", possible.alias("possible"))
+    # Only possible repeats leave the task that reads them.
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), *_hashes(text)).where(possible & F.col("id").isNotNull())
     first = texts.groupBy("text").agg(F.min("id").alias("id")).select("id").distinct().withColumn("first", F.lit(True))
     copy = F.col("possible") & F.col("id").isNotNull() & F.col("first").isNull()
     return marked.join(first, "id", "left").select("id", "part", (F.col("mask") + F.when(copy, _COPY).otherwise(0)).alias("mask"))
