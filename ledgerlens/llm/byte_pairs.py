@@ -4,9 +4,8 @@ A text is cut by the split pattern, and each piece is merged on its own: again
 and again the adjacent pair of tokens with the lowest rank becomes one token, the
 leftmost of equals first. A segment tree over the piece's bytes keeps the
 leftmost lowest pair at its root; a merge updates the leaves of the merged token
-and its live neighbours, each in logarithmic time. Many pieces are merged at
-once, one tree per row of an array.
-
+and its live neighbours, each in logarithmic time. Short pieces are merged many at
+once, one tree per row of an array; a long one has a tree of its own.
 
 Token ids travel as packed little-endian unsigned 32-bit integers.
 """
@@ -14,6 +13,7 @@ Token ids travel as packed little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,9 +27,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Pieces whose ids a task remembers, characters of text it splits before
 # merging what is new, and tree leaves it holds at once.
-REMEMBERED_PIECES = 600_000
-SPLIT_CHARS = 4_000_000
-TREE_LEAVES = 1 << 20
+REMEMBERED_PIECES = 250_000
+SPLIT_CHARS = 500_000
+TREE_LEAVES = 1 << 18
+# Texts taken from a batch at once.
+TEXTS_AT_ONCE = 256
+# Bytes from which a piece is merged alone.
+LONG_PIECE = 1 << 11
 
 _NONE = np.int64(1) << 62
 _PLACE_BITS = 32
@@ -126,11 +130,53 @@ def merge_pieces(ranks: Ranks, pieces: list[bytes]) -> list[bytes]:
     return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
 
+def merge_long(ranks: Ranks, merges: dict[int, int], piece: bytes) -> bytes:
+    """The packed token ids of one piece. ``merges`` has the rank of each pair."""
+    size = len(piece)
+    width = 1 << (size - 1).bit_length()
+    tokens = [ranks.tokens[piece[i : i + 1]] for i in range(size)]
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    none = int(_NONE)
+
+    def pair(place: int) -> int:
+        follower = after[place]
+        rank = merges.get(tokens[place] << 32 | tokens[follower]) if follower < size else None
+        return none if rank is None else rank << _PLACE_BITS | place
+
+    tree = [none] * width + [pair(i) for i in range(size)] + [none] * (width - size)
+    for i in range(width - 1, 0, -1):
+        tree[i] = min(tree[2 * i], tree[2 * i + 1])
+
+    def update(place: int, value: int) -> None:
+        at = width + place
+        tree[at] = value
+        while at > 1:
+            value = min(tree[at], tree[at ^ 1])
+            at >>= 1
+            if tree[at] == value:
+                break
+            tree[at] = value
+
+    while tree[1] < none:
+        rank, place = tree[1] >> _PLACE_BITS, tree[1] & ((1 << _PLACE_BITS) - 1)
+        gone = after[place]
+        tokens[place], tokens[gone] = rank, -1
+        after[place] = after[gone]
+        if after[gone] < size:
+            before[after[gone]] = place
+        update(gone, none)
+        update(place, pair(place))
+        if before[place] >= 0:
+            update(before[place], pair(before[place]))
+    return np.array([t for t in tokens if t >= 0], "<u4").tobytes()
+
+
 class Encoder:
     """Encodes texts in one task, remembering the pieces it has met."""
 
     def __init__(self, ranks: Ranks, pattern: str = SPLIT_PATTERN):
         self.ranks, self.split, self.seen = ranks, regex.compile(pattern).findall, {}
+        self.merges: dict[int, int] = {}
 
     def _learn(self, pieces: set[str]) -> None:
         by_width: dict[int, list[tuple[str, bytes]]] = {}
@@ -142,6 +188,10 @@ class Encoder:
             else:
                 self.seen[piece] = rank.to_bytes(4, "little")
         for bits, group in by_width.items():
+            if 1 << bits > LONG_PIECE:
+                self.merges = self.merges or dict(zip(self.ranks.pairs.tolist(), self.ranks.merged.tolist()))
+                self.seen.update((piece, merge_long(self.ranks, self.merges, content)) for piece, content in group)
+                continue
             step = max(1, TREE_LEAVES >> bits)
             for i in range(0, len(group), step):
                 names, contents = zip(*group[i : i + step])
@@ -181,7 +231,8 @@ def encode(spark: SparkSession, ranks: Ranks, texts: Column | str, pattern: str
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value, pattern)
         for texts in batches:
-            yield pa.array(encoder.encode([t or "" for t in texts.to_pylist()]), pa.binary())
+            parts = (texts.slice(i, TEXTS_AT_ONCE).to_pylist() for i in range(0, len(texts), TEXTS_AT_ONCE))
+            yield pa.array([ids for part in parts for ids in encoder.encode([t or "" for t in part])], pa.binary())
 
     # Spark would otherwise repeat it for every use of the column.
     return F.arrow_udf(encoded, "binary").asNondeterministic()(texts)
@@ -198,6 +249,27 @@ def decode(spark: SparkSession, ranks: Ranks, ids: Column | str) -> Column:
     return F.arrow_udf(decoded, "binary")(ids)
 
 
+def round_trip(spark: SparkSession, ranks: Ranks, texts: Column | str, pattern: str = SPLIT_PATTERN) -> Column:
+    """Encode and decode a text column in one go, keeping no more than ``n_tokens`` and
+    the SHA-256 digests (hexadecimal) of the packed ids and of the decoded bytes."""
+    shared = spark.sparkContext.broadcast(ranks)  # as large as the rank file
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value, pattern)
+        digest = lambda content: hashlib.sha256(content).hexdigest()
+        for texts in batches:
+            rows = []
+            for i in range(0, len(texts), TEXTS_AT_ONCE):
+                packed = encoder.encode([t or "" for t in texts.slice(i, TEXTS_AT_ONCE).to_pylist()])
+                rows += [(len(ids) // 4, digest(ids), digest(decode_ids(shared.value, ids))) for ids in packed]
+            columns = zip(*rows) if rows else ([], [], [])
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string()))], names)
+
+    # Spark would otherwise repeat it for every field that is read.
+    return F.arrow_udf(digests, "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>").asNondeterministic()(texts)
+
+
 def encoded_documents(docs: DataFrame, ranks: Ranks, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``token_ids`` (packed) and ``n_tokens``.
     Repeated rows each get a row; ids may be null."""

@@ -79,8 +79,9 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-likelihood of every document by a model of six sevenths of them."""
     docs = read_table(spark, data_dir, "documents")
-    model = hidden_markov.train(docs.where(~held_out(7)))
-    return hidden_markov.score(docs, model, keep={"doc_id": F.col("doc_id"), "held_out": held_out(7)})
+    words, counts = hidden_markov.learn_words(docs.where(~held_out(7)))
+    texts = hidden_markov.read_texts(docs, words, counts, keep={"doc_id": F.col("doc_id"), "held_out": held_out(7)})
+    return hidden_markov.score(texts, hidden_markov.train(texts, ~F.col("kept.held_out")))
 
 
 def _judged(docs: DataFrame, score: Column, cut: float) -> DataFrame:
@@ -109,14 +110,8 @@ def tokens_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the result."""
-    vocabulary = ranks()
-    tokens = byte_pairs.encoded_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    return tokens.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decode(spark, vocabulary, F.col("token_ids")), 256).alias("decoded_sha256"),
-    )
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", byte_pairs.round_trip(spark, ranks(), F.col("text")).alias("t")).select("doc_id", "t.*")
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:

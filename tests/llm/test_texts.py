@@ -1,5 +1,7 @@
 """Encoders, models and scans on small invented texts with odd rows."""
 
+import hashlib
+import itertools
 import math
 import os
 import random
@@ -40,6 +42,15 @@ def test_token_ids_equal_the_public_library(spark, ranks):
         assert bytes(r.back) == (texts[r.doc_id] or "").encode()
 
 
+def test_long_words_and_digests(spark, ranks):
+    rng = random.Random(8)
+    texts = ODD + ["".join(rng.choices("aetionthsré", k=k)) for k in (1500, 2047, 2048, 2049, 9000, 100_000)]
+    for r in frame(spark, texts).select("doc_id", byte_pairs.round_trip(spark, ranks, F.col("text")).alias("t")).select("doc_id", "t.*").collect():
+        ids = np.array(encoder(ranks).encode_ordinary(texts[r.doc_id] or ""), "<u4")
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
+        assert r.decoded_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest()
+
+
 @pytest.mark.parametrize("rule", ["first", "last"])
 def test_line_tokens_add_up_to_the_text(spark, ranks, rule):
     texts = ODD + ["one\n\n\ntwo\n", "a\nb"]
@@ -54,8 +65,10 @@ def test_likelihoods_and_base_score(spark):
     rng = random.Random(2)
     groups = ["red blue green", "uno dos tres"]
     texts = [" ".join(rng.choices(rng.choice(groups).split(), k=rng.randint(1, 30))) for _ in range(300)] + [None, ""]
-    model = hidden_markov.train(frame(spark, texts), states=3, own=4, listed=5)
-    got = {r.doc_id: r for r in hidden_markov.score(frame(spark, [*texts, "red unseen"]), model, keep={"doc_id": F.col("doc_id")}).collect()}
+    words = hidden_markov.learn_words(frame(spark, texts), own=4, listed=5)
+    read = hidden_markov.read_texts(frame(spark, [*texts, "red unseen"]), *words, keep={"doc_id": F.col("doc_id")})
+    model = hidden_markov.train(read, F.col("kept.doc_id") < len(texts), states=3)
+    got = {r.doc_id: r for r in hidden_markov.score(read, model).collect()}
     counts = {}
     for t in texts:
         for w in [*(t or "").split(), None]:
@@ -72,7 +85,8 @@ def test_every_training_round_reads_all_texts(spark):
     # Invented texts with two halves: two states tell them apart, if no round goes without them.
     for words in ("red blue", "uno dos", "ping pong", "tick tock"):
         text = " ".join(w for w in words.split() for _ in range(40))
-        model = hidden_markov.train(frame(spark, [text] * 5), states=2, own=3, listed=3)
+        docs = frame(spark, [text] * 5)
+        model = hidden_markov.train(hidden_markov.read_texts(docs, *hidden_markov.learn_words(docs, own=3, listed=3)), states=2)
         assert np.ptp(np.log(model.emissions), axis=1).max() > 1
 
 
@@ -88,6 +102,30 @@ def test_forward_recursion_equals_sum_over_paths():
     assert math.isclose(got[0], math.log10(paths)) and len(got) == 2
 
 
+def test_expected_counts_equal_sums_over_paths(monkeypatch):
+    monkeypatch.setattr(hidden_markov, "STEPS", 2)  # a text has several stretches
+    rng = np.random.default_rng(2)
+    start, moves, emissions = rng.dirichlet([1] * 2), rng.dirichlet([1] * 2, 2), rng.dirichlet([1] * 3, 2).T
+    texts = [[0, 2, 1, 1, 0], [1, 0, 2], [2]]
+    first, pairs, held = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2))
+    for text in texts:
+        paths = list(itertools.product(range(2), repeat=len(text)))
+        chance = lambda p: start[p[0]] * np.prod([moves[a, b] for a, b in zip(p, p[1:])]) * np.prod([emissions[s, q] for s, q in zip(text, p)])
+        total = sum(map(chance, paths))
+        for p in paths:
+            share = chance(p) / total
+            first[p[0]] += share
+            for a, b in zip(p, p[1:]):
+                pairs[a, b] += share
+            for s, q in zip(text, p):
+                held[s, q] += share
+    symbols, bounds = np.concatenate(texts), np.array([0, 5, 8, 9])
+    blocks = list(hidden_markov._side_by_side(symbols, bounds))
+    assert len(blocks) == 1
+    for got, want in zip(hidden_markov.expected_counts(blocks[0], start, moves, emissions), (first, pairs, held)):
+        assert np.allclose(got, want)
+
+
 def test_classifiers_learn_and_take_odd_texts(spark):
     # Invented texts; the insult is made up for the test.
     rng = random.Random(9)
