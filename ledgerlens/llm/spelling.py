@@ -2,7 +2,7 @@
 
 A word's letters, repeats numbered, are a set, so a binary vector. One letter more,
 less or replaced changes at most two of its places. Signatures come from cutting the
-places into six parts and leaving out each pair of parts in turn: two differences
+places into five parts and leaving out each pair of parts in turn: two differences
 touch two parts at most, so near words agree in one signature at least. An equi-join
 of signatures finds all such pairs, which are then compared letter by letter.
 
@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import written
 
-WORD = re.compile("[A-Za-zÀ-ÿ]+")
+LETTERS = "A-Za-zÀ-ÿ"
+WORD = re.compile(f"[{LETTERS}]+")
 MIN_LETTERS, MIN_COUNT = 5, 3
-PARTS, DIFFERENCES = 6, 2
+PARTS, DIFFERENCES = 5, 2
 # A common form has so many times the count; so forms end after as many steps as a
 # count has doublings, and 2^6 of them cover every count.
 FORM_RATIO, JUMPS = 2, 6

@@ -38,3 +38,22 @@ def test_filters_keep_all_without_usable_labels(spark, scratch_dir, ids):
     docs = spark.createDataFrame([(1, "one text"), (2, "another text"), (3, None)], "doc_id long, text string")
     for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.keep_good):
         assert stage(spark, docs, folder).count() == 3
+
+
+def test_contaminated_rows_go_whatever_their_ids(spark, scratch_dir):
+    # Invented passage and texts; a column has the name that stages use for their own.
+    passage = " ".join(f"q{i}" for i in range(12))
+    folder = str(scratch_dir / "one-passage")
+    spark.createDataFrame([("b1", passage)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(1, "clean", "x"), (1, f"so {passage} it goes", "x"), (None, passage, "x"), (None, "clean too", "x"), (2, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string")
+    got = corpus_pipeline.drop_contaminated(spark, docs, folder)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([rows[0], rows[3], rows[4]], key=str)
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, folder).columns == docs.columns
+
+
+def test_every_row_is_encoded(spark):
+    docs = spark.createDataFrame([(1, "one text"), (1, "one text"), (None, None)], "doc_id long, text string")
+    got = sorted(((r.doc_id, r.n_tokens) for r in corpus_pipeline.encode(spark, docs, "").collect()), key=str)
+    assert got == [(1, 2), (1, 2), (None, 0)]
