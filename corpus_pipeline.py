@@ -37,28 +37,35 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.where(quality.probability(spark, weights, F.col("text")) >= jobs.GOOD_FROM)
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number of their own, and the name of its column."""
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return written(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-rows"), name
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each near-duplicate group, that with the smallest id. Repeated
     rows and rows without an id are members like all others; rows without words
     are repeated only if they have the same id."""
-    rows = written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    groups = near_duplicates(rows, id_col="_row", percent=NEAR_PERCENT, bands=NEAR_BANDS)
+    rows, row = _numbered(docs)
+    groups = near_duplicates(rows, id_col=row, percent=NEAR_PERCENT, bands=NEAR_BANDS)
     empty = F.col("n_shingles") == 0
     kept = (
-        groups.join(rows.select("_row", "doc_id"), "_row")
+        groups.join(rows.select(row, "doc_id"), row)
         .groupBy(empty, F.when(empty, F.col("doc_id")), F.when(~empty | F.col("doc_id").isNull(), F.col("component_id")))
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row].alias(row))
     )
-    return rows.join(kept.select("_row"), "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept.select(row), row, "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    return _without(docs, benchmark_overlap(docs, read_table(spark, data_dir, "benchmark")).where("contaminated"))
+    """Rows without a passage of the benchmark, each judged by its own text: their
+    ids may be null or repeated."""
+    rows, row = _numbered(docs)
+    found = benchmark_overlap(rows, read_table(spark, data_dir, "benchmark"), id_col=row).where("contaminated")
+    return rows.join(found.select(row), row, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
