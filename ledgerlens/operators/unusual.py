@@ -114,28 +114,26 @@ def flag_audit(ledger: DataFrame, limit: float = 3.0) -> DataFrame:
     Rows are counted per combination of the deciding values first, so that copies
     and frequent values meet as counts.
     """
+    finding = lambda flag, found: F.struct(F.lit(flag).alias("flag"), F.col(flag).alias("exported"), found.alias("found"))
+    complete = " AND ".join(f"{k} IS NOT NULL" for k in DUPLICATE_KEYS) + f" AND vendor_name != '{NA}'"
     repeated = F.sum("n").over(Window.partitionBy(*DUPLICATE_KEYS)) > 1
-    complete = F.expr(" AND ".join(f"{k} IS NOT NULL" for k in DUPLICATE_KEYS)) & (F.col("vendor_name") != NA)
-    by_copy = _counted(ledger.withColumn("_complete", complete), *DUPLICATE_KEYS, "_complete", "duplicate_flag")
-    # Incomplete rows have no copies; apart from them no group is large.
-    copies = by_copy.where("_complete").withColumn("found", repeated)
-    single = by_copy.where("NOT coalesce(_complete, false)").withColumn("found", F.lit(False))
+    copies = _counted(ledger, *DUPLICATE_KEYS, "duplicate_flag").withColumn("found", F.expr(complete) & repeated)
 
     by_amount = _counted(ledger, "spending_category", "amount_spent", "anomaly_flag")
     unusual = _with(by_amount, unusual_amounts(ledger, limit), ("spending_category", "amount_spent"), "left")
 
-    over = (F.col("budget_remaining") < 0).alias("found")
-    paid = F.expr("CASE payment_status WHEN 'Paid On Time' THEN true WHEN 'Paid Late' THEN false END").alias("found")
-    findings = {
-        "duplicate_flag": copies.unionByName(single),
-        "anomaly_flag": unusual.withColumn("found", F.col("score").isNotNull()),
-        "budget_alert": _counted(ledger, "budget_alert", over),
-        "on_time": _counted(ledger, "on_time", paid),
-    }
-    parts = [df.select(F.lit(flag).alias("flag"), F.col(flag).alias("exported"), "found", "n", "spent") for flag, df in findings.items()]
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
+    over = (F.col("budget_remaining") < 0).alias("over")
+    paid = F.expr("CASE payment_status WHEN 'Paid On Time' THEN true WHEN 'Paid Late' THEN false END").alias("paid")
+    states = _counted(ledger, "budget_alert", over, "on_time", paid)
+
+    rows = (
+        copies.select(finding("duplicate_flag", F.col("found")).alias("f"), "n", "spent")
+        .unionByName(unusual.select(finding("anomaly_flag", F.col("score").isNotNull()).alias("f"), "n", "spent"))
+        .unionByName(
+            states.select(F.explode(F.array(finding("budget_alert", F.col("over")), finding("on_time", F.col("paid")))).alias("f"), "n", "spent")
+        )
+        .select("f.*", "n", "spent")
+    )
     return rows.groupBy("flag", "exported", "found").agg(
         F.sum("n").alias("n"), F.sum("spent").cast("decimal(28,2)").alias("amount_spent")
     )
