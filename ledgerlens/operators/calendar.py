@@ -73,13 +73,6 @@ def is_current_period(ledger: DataFrame) -> Column:
     return F.coalesce(F.struct("year", "month") == period, F.lit(False))
 
 
-def current_month_rows(numbered: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Rows whose stored year and month are the current period."""
-    return in_current_period(numbered, ledger).select(
-        "row_seq", "year", "month", "day", "amount_spent", "monthly_budget"
-    )
-
-
 def latest_day(ledger: DataFrame) -> DataFrame:
     """Stored month name, day and year of the last row in file order."""
     last = ledger.agg(F.max_by(F.struct("month", "day", "year"), file_order()).alias("r"))

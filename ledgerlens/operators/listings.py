@@ -131,6 +131,10 @@ def current_month_slice(ledger: DataFrame) -> DataFrame:
     return listed(ledger, is_current_period(ledger), *SLICE_COLUMNS)
 
 
+def current_month_rows(ledger: DataFrame) -> DataFrame:
+    """The current period's rows as budget pacing reads them."""
+    return listed(ledger, is_current_period(ledger), "year", "month", "day", "amount_spent", "monthly_budget")
+
 
 def duplicate_candidates(ledger: DataFrame) -> DataFrame:
     """Expense rows that share vendor, amount and date with another expense row,

@@ -53,6 +53,13 @@ def _numbered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return ledger, number_rows(ledger)
 
 
+def _chosen(year: int | None, month: int | None) -> bool:
+    """Whether a month was asked for; half of one is an error."""
+    if (year is None) != (month is None):
+        raise ValueError("give both year and month, or neither")
+    return year is not None
+
+
 def _run_name() -> str:
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
@@ -89,8 +96,7 @@ def as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger, numbered = _numbered(spark, data_dir)
-    return calendar.current_month_rows(numbered, ledger)
+    return listings.current_month_rows(_ledger(spark, data_dir))
 
 
 def latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +152,10 @@ def duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.duplicate_candidates(_ledger(spark, data_dir))
 
 
-def month_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current period's month, as the dashboard opens on it."""
-    return listings.current_month_slice(_ledger(spark, data_dir))
+def month_slice(spark: SparkSession, data_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """The rows of one stored month; by default the current period, as the dashboard opens on it."""
+    ledger = _ledger(spark, data_dir)
+    return listings.month_slice(ledger, year, month) if _chosen(year, month) else listings.current_month_slice(ledger)
 
 
 def scope_membership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,12 +173,18 @@ def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.day_over_day(_ledger(spark, data_dir))
 
 
-def month_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finance.current_month_overview(_ledger(spark, data_dir))
+def month_overview(spark: SparkSession, data_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """The days of one stored month; by default the current period."""
+    ledger = _ledger(spark, data_dir)
+    return finance.month_overview(ledger, year, month) if _chosen(year, month) else finance.current_month_overview(ledger)
 
 
-def day_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return finance.current_day_snapshot(_ledger(spark, data_dir), day=1)
+def day_snapshot(
+    spark: SparkSession, data_dir: str, year: int | None = None, month: int | None = None, day: int = 1
+) -> DataFrame:
+    """One day of a stored month; by default of the current period."""
+    ledger = _ledger(spark, data_dir)
+    return finance.day_snapshot(ledger, year, month, day) if _chosen(year, month) else finance.current_day_snapshot(ledger, day)
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
