@@ -4,6 +4,8 @@ Every line of a text, and every run of lines between blank ones, is a passage an
 is compared with the licence templates; so is every run of words as long as the
 template, since a notice may stand inside a longer passage. Only texts, and
 passages, that hold enough of a template's bigrams to be alike are compared.
+Licences whose notices differ in a word or two are alike to the same passage; it
+counts for the one it fits best.
 """
 
 from __future__ import annotations
@@ -21,6 +23,11 @@ MIN_DICE = 0.8
 
 # Usual notices by SPDX identifier.
 TEMPLATES = {
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
@@ -35,15 +42,42 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
     "CC-BY-SA-4.0": [
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
@@ -91,9 +125,21 @@ def _distinct_in_windows(places: np.ndarray, keys: np.ndarray, size: int, n: int
     return np.cumsum(change)[: max(0, n - size + 1)]
 
 
+def _best_by_place(alike: list[tuple[float, str, int, int]]) -> dict[str, float]:
+    """Licences with their best coefficient, from (coefficient, licence, first word,
+    end): the most alike come first, and no word counts for two notices."""
+    found: dict[str, float] = {}
+    taken = np.zeros(max((end for *_, end in alike), default=0), bool)
+    for dice, licence, first, end in sorted(alike, key=lambda a: (-a[0], a[2] - a[3], a[1])):
+        if not taken[first:end].any():
+            taken[first:end] = True
+            found.setdefault(licence, dice)
+    return found
+
+
 def notices(templates: dict[str, list[str]] | None = None, min_dice: float = MIN_DICE):
     """Column function: the licences whose notices a text holds, by name, with
-    the best Dice coefficient of each."""
+    the best Dice coefficient of each; one licence for each place."""
     known = []
     for licence, texts in (templates or usual_templates()).items():
         for text in texts:
@@ -107,7 +153,7 @@ def notices(templates: dict[str, list[str]] | None = None, min_dice: float = MIN
         out = []
         for data, starts in text_blocks(texts):
             words = words_of(data, starts, PLAIN)
-            per_text = [{} for _ in starts[1:]]
+            per_text = [[] for _ in starts[1:]]
             pairs = grams(words.hashes, 2)
             hits = np.flatnonzero(np.isin(pairs, every))
             text = np.searchsorted(words.bounds, hits, "right") - 1
@@ -119,10 +165,6 @@ def notices(templates: dict[str, list[str]] | None = None, min_dice: float = MIN
                 mine = own[which]
                 at, of = hits[mine], text[mine]
 
-                def alike(i: int, dice: float) -> None:
-                    if dice >= min_dice:
-                        per_text[i][licence] = max(float(dice), per_text[i].get(licence, 0))
-
                 for i in np.flatnonzero(np.bincount(of, minlength=1) >= least):
                     lo, hi = words.bounds[i], words.bounds[i + 1] - 1
                     places = at[np.searchsorted(of, i) : np.searchsorted(of, i, "right")]
@@ -133,12 +175,19 @@ def notices(templates: dict[str, list[str]] | None = None, min_dice: float = MIN
                         for k in p[n >= least]:
                             a, b = np.searchsorted(places, [first[k], first[k + 1] - 1])
                             both = len(np.unique(pairs[first[k] : first[k + 1] - 1])) + distinct
-                            alike(i, 2 * len(np.unique(pairs[places[a:b]])) / both)
+                            dice = 2 * len(np.unique(pairs[places[a:b]])) / both
+                            if dice >= min_dice:
+                                per_text[i].append((dice, licence, int(first[k] - lo), int(first[k + 1] - lo)))
                     shared = _distinct_in_windows(places - lo, pairs[places], size, hi - lo)
                     if shared.max(initial=0) >= least:
                         held = _distinct_in_windows(np.arange(hi - lo), pairs[lo:hi], size, hi - lo)
-                        alike(i, (2 * shared / (held + distinct)).max())
-            out += [[{"licence": k, "dice": v} for k, v in sorted(t.items())] for t in per_text]
+                        dice = 2 * shared / (held + distinct)
+                        # Neighbouring runs are nearly as alike: the best of each stretch of the template's length stands for them.
+                        near = np.flatnonzero(dice >= min_dice)
+                        near = near[np.lexsort((-dice[near], near // (size + 1)))]
+                        for k in near[np.unique(near // (size + 1), return_index=True)[1]].tolist():
+                            per_text[i].append((float(dice[k]), licence, k, k + size + 1))
+            out += [[{"licence": k, "dice": v} for k, v in sorted(_best_by_place(t).items())] for t in per_text]
         return pa.array(out, pa.list_(pa.struct([("licence", pa.string()), ("dice", pa.float64())])))
 
     return scanned

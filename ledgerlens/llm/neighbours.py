@@ -8,7 +8,7 @@ over the columns read so far, a hypothesis test drops candidates that are almost
 surely farther than the best ones known. What remains is scored exactly, on the
 original vectors. How many lists a query visits follows from the data: as many as
 hold nearly all neighbours within the sample, few for clustered vectors and most
-for shapeless ones.
+for shapeless ones; a query among small lists goes on until it has met enough vectors.
 
 Equal vectors are one candidate, and lists are cut into blocks of bounded size, so
 neither copies nor crowded lists meet in one task.
@@ -17,6 +17,7 @@ neither copies nor crowded lists meet in one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,8 @@ SAMPLE_ROWS, MOST_LISTS = 20_000, 20_000
 # queries it is measured, and vectors or queries of a list in one group.
 HELD, TRIED_QUERIES, GROUP_ROWS = 0.97, 500, 1024
 COLUMN_BLOCK = 16
+# Vectors compared with all centres at once.
+BATCH_ROWS = 256
 # Strictness of the test: the chance to lose a near candidate falls as exp(-c * SURE^2).
 SURE = 2.1
 
@@ -89,16 +92,19 @@ def scan(queries: np.ndarray, vectors: np.ndarray, index: Index, keep: int) -> t
     if len(vectors) > keep:
         # The best by the first columns are measured in full: no nearer bound is needed.
         first = np.argpartition(partial, keep - 1, axis=1)[:, :keep]
+        measured = np.zeros(partial.shape, bool)
+        np.put_along_axis(measured, first, True, 1)
         bound = ((q[:, None, :] - v[first]) ** 2).sum(2).max(1)
     else:
-        bound = np.full(len(queries), np.inf)
-    a, b = np.nonzero(partial <= (bound * COLUMN_BLOCK / size * (1 + SURE / math.sqrt(COLUMN_BLOCK)) ** 2)[:, None])
+        measured, bound = np.ones(partial.shape, bool), np.full(len(queries), np.inf)
+    # Those measured stay, so that no query ends with fewer than asked for.
+    a, b = np.nonzero(measured | (partial <= (bound * COLUMN_BLOCK / size * (1 + SURE / math.sqrt(COLUMN_BLOCK)) ** 2)[:, None]))
     so_far = partial[a, b]
     for start in range(COLUMN_BLOCK, size, COLUMN_BLOCK):
         read = min(start + COLUMN_BLOCK, size)
         so_far = so_far + ((q[a, start:read] - v[b, start:read]) ** 2).sum(1)
         slack = 1 if read == size else read / size * (1 + SURE / math.sqrt(read)) ** 2
-        stays = so_far <= bound[a] * slack * (1 + 1e-9) + 1e-12
+        stays = measured[a, b] | (so_far <= bound[a] * slack * (1 + 1e-9) + 1e-12)
         a, b, so_far = a[stays], b[stays], so_far[stays]
     return a, b, np.einsum("ij,ij->i", queries[a], vectors[b])
 
@@ -136,16 +142,31 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_i
     index = fit(np.stack(sample["v"]), math.sqrt(facts["most"]), lists, k)
     shared = spark.sparkContext.broadcast(index)
 
+    def away(v: pd.Series, length: float | None) -> Iterator[np.ndarray]:
+        """Distances to all centres, for some vectors at a time."""
+        for start in range(0, len(v), BATCH_ROWS):
+            yield _distances(_lengthened(np.stack(v[start : start + BATCH_ROWS]), length), shared.value.centres)
+
+    @F.pandas_udf("int")
+    def own_list(v: pd.Series) -> pd.Series:
+        return pd.Series([k for d in away(v, shared.value.length) for k in d.argmin(1)], dtype="int32")
+
+    listed = written(distinct.withColumn("list", own_list("v")), "lists")
+    held = np.zeros(len(index.centres), np.int64)
+    for r in listed.groupBy("list").count().collect():  # one row per list
+        held[r["list"]] = r["count"]
+    held = spark.sparkContext.broadcast(held)
+
     @F.pandas_udf("array<int>")
-    def near_lists(v: pd.Series, asks: pd.Series) -> pd.Series:
-        out, index = [], shared.value
-        for vector, asking in zip(v, asks):
-            away = _distances(_lengthened(vector[None], None if asking else index.length), index.centres)[0]
-            out.append(np.argpartition(away, index.visits - 1)[: index.visits] if asking else [away.argmin()])
+    def near_lists(v: pd.Series) -> pd.Series:
+        out = []
+        for distances in away(v, None):
+            order = distances.argsort(1)
+            enough = (np.cumsum(held.value[order], 1) <= k).sum(1) + 1
+            out += [lists[: max(n, shared.value.visits)] for lists, n in zip(order, enough)]
         return pd.Series(out, dtype=object)
 
-    listed = written(distinct.withColumn("list", near_lists("v", F.lit(False))[0]), "lists")
-    asks = written(distinct.where("asks").select("name", "v", F.explode(near_lists("v", F.lit(True))).alias("list")), "visits")
+    asks = written(distinct.where("asks").select("name", "v", F.explode(near_lists("v")).alias("list")), "visits")
     # A list's vectors and its queries are cut into groups; every pair of groups meets once.
     groups = lambda t, name: t.groupBy("list").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias(name))
     sizes = F.broadcast(groups(listed, "vs").join(groups(asks, "qs"), "list"))  # one row per list

@@ -40,3 +40,11 @@ def test_small_and_empty_tables(spark):
     one = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [1.0, 0.0]), (None, [1.0, 1.0])], schema)
     got = [tuple(r) for r in nearest(one, "id % 3 = 0").orderBy("rank").collect()]
     assert got == [(0, 1, 2, 1.0), (0, 2, 1, 0.5)]
+
+
+def test_every_query_gets_enough_rows_among_small_clusters(spark):
+    rng = random.Random(7)
+    centres = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(90)]
+    rows = [(i, [x + rng.gauss(0, 0.01) for x in centres[min(89, int(rng.expovariate(0.05)))]]) for i in range(1000)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id % 4 = 0", k=20)
+    assert {(r["query_id"], r["count"]) for r in found.groupBy("query_id").count().collect()} == {(i, 20) for i in range(0, 1000, 4)}

@@ -185,6 +185,15 @@ def test_notices_inside_longer_passages_and_full_texts(spark):
     assert [g.get(k) for g, k in zip(got[3:], ("Apache-2.0", "BSD-3-Clause", "GPL-3.0"))] == [1.0] * 3
 
 
+def test_each_notice_counts_for_the_licence_it_fits_best(spark):
+    known = licences.TEMPLATES
+    names = ["CC-BY-NC-4.0", "CC-BY-4.0", "CC-BY-NC-SA-4.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"]
+    texts = [t for k in names for t in (known[k][0], f"By Ann Lee. {known[k][1]} All else is hers.")]
+    texts += [" ".join([known["CC-BY-NC-4.0"][1]] * 5), known["CC-BY-NC-4.0"][1] + "\n" + known["CC-BY-4.0"][1]]
+    got = [[n.licence for n in r.notices] for r in licences.licence_scan(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [[k] for k in names for _ in range(2)] + [["CC-BY-NC-4.0"], ["CC-BY-4.0", "CC-BY-NC-4.0"]]
+
+
 def dice(a, b):
     pairs = lambda t: {p for w in [re.findall(r"\w+", t.lower())] for p in zip(w, w[1:])}
     return 2 * len(pairs(a) & pairs(b)) / (len(pairs(a)) + len(pairs(b)))
