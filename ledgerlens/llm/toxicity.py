@@ -1,10 +1,10 @@
 """Toxicity of documents by two Kneser-Ney word models.
 
-One bigram model is counted from toxic texts and one from ordinary texts. Both
-back off to word counts shared by the two, so an expression that either class has
-rarely seen says little. What a rare word's counts leave open is taken from all words
-of the same beginning, which joins the forms of inflected words. A text's evidence is the difference of its two
-log-likelihoods per word: over the whole text, and over its most suspicious
+One bigram model is counted from toxic texts and one from ordinary texts. Pairs back
+off to words, words to all words of the same beginning (which joins the forms of
+inflected words), and these to counts shared by both classes, so an expression that
+either class has rarely seen says little. A text's evidence is the difference of its
+two log-likelihoods per word: over the whole text, and over its most suspicious
 passage, so that a few insults in a long text still show. A logistic curve fitted
 on texts outside the counts turns the evidence into a probability.
 """
@@ -24,13 +24,13 @@ from ledgerlens.llm.labels import labelled_sample
 from ledgerlens.llm.storage import written
 from ledgerlens.llm.words import PLAIN, as_longs, beginnings, grams, mix64, text_blocks, words_of
 
-# Labelled texts per class, a fifth of them for the curve; and how many words and
-# pairs the models hold besides those of toxic texts.
+# Labelled texts per class, a fifth of them for the curve.
 SAMPLE_ROWS = 10_000
-MODEL_WORDS, MODEL_PAIRS = 100_000, 300_000
-DISCOUNT = 0.75
-# Sightings in toxic texts at which an expression counts for half its difference.
-TRUSTED = 10
+# What Kneser-Ney takes off every count, and the sightings that the next level adds.
+DISCOUNT, SHARED = 0.75, 20.0
+# A pair is left to its last word if that changes the log-likelihood difference of
+# all counted texts together by less than this.
+LEAST_CHANGE = 0.2
 # Bytes of a rare word's beginning.
 BEGINNING = 4
 PASSAGE_WORDS = 16
@@ -91,63 +91,52 @@ def _pair_counts(sample: DataFrame) -> DataFrame:
     )
 
 
-def _gains(pairs: DataFrame, words_kept: int, pairs_kept: int) -> Model:
+def _gains(pairs: DataFrame) -> Model:
+    """Each class's probability of an expression is that of both classes together,
+    times how much more often than expected the class has it. What the discount takes
+    off, and SHARED sightings more, follow the next level: a pair's last word, a word's
+    beginning, and then no difference."""
     counts, spark = written(pairs, "word-pairs"), pairs.sparkSession
-    kinds = ("toxic", "plain")
-
-    def listed(table: DataFrame, n: Column, key: str, most: int) -> DataFrame:
-        """All that toxic texts say, and the most frequent of the rest."""
-        return table.where("toxic > 0").unionByName(table.where("toxic = 0").orderBy(n.desc(), key).limit(most))
+    size = counts.agg(*[F.coalesce(F.sum(k), F.lit(0)).cast("double").alias(k) for k in ("toxic", "plain")]).first()
+    usual = (size["toxic"] + 1) / (size["toxic"] + size["plain"] + 2)  # share of toxic texts among sightings
+
+    def gain(share: str, lower: str) -> str:
+        """From ``toxic`` and ``plain`` sightings, the share of toxic ones expected
+        and the next level's difference. ``lower`` is split over the classes so that
+        together they keep to what is expected."""
+        seen = {k: f"greatest({k} - {DISCOUNT}D, 0D)" for k in ("toxic", "plain")}
+        left = f"(toxic + plain - {seen['toxic']} - {seen['plain']} + {SHARED}D)"
+        less = f"(1D / (1D - {share} + {share} * exp({lower})))"
+        return f"ln({seen['toxic']} / {share} + {left} * exp({lower}) * {less}) - ln({seen['plain']} / (1D - {share}) + {left} * {less})"
 
     # Kneser-Ney counts a word by how many different words it follows.
-    def followers(key: str) -> pd.DataFrame:
-        table = counts.groupBy(F.col(key).alias("w")).agg(
-            F.count("*").alias("both"), *[F.count_if(F.col(k) > 0).alias(k) for k in kinds], F.min("begun").alias("begun")
-        )
-        return listed(table, F.col("both"), "w", words_kept).toArrow().to_pandas().set_index("w")
-
-    # How much a level backs off follows from the counts of both classes.
-    def of_words(table: pd.DataFrame) -> pd.DataFrame:
-        """Each class's share of the words, by their share in both."""
-        total = max(1, table["both"].sum())
-        left = min(0.5, DISCOUNT * len(table) / total)
-        seen = {k: (table[k] - DISCOUNT).clip(lower=0) for k in kinds}
-        return pd.DataFrame({k: (1 - left) * s / max(1.0, s.sum()) * total / table["both"] + left for k, s in seen.items()})
-
-    def gain(shares: pd.DataFrame, table: pd.DataFrame) -> pd.Series:
-        """Few sightings in toxic texts are weak evidence."""
-        return np.log(shares["toxic"] / shares["plain"]) * table["toxic"] / (table["toxic"] + TRUSTED)
-
-    # What few sightings leave open, the next level tells: a pair's last word, a word's beginning.
-    words, begun = followers("w"), followers("begun")
-    group, bent = gain(of_words(begun), begun), of_words(words)
-    word = gain(bent, words) + group.reindex(words["begun"]).fillna(0).to_numpy() * TRUSTED / (words["both"] + TRUSTED)
-    last = pa.table({"w": pa.array(words.index, pa.int64()), **{c: pa.array(v, pa.float64()) for c, v in (("t", bent["toxic"]), ("p", bent["plain"]), ("gain", word))}})
+    followers = lambda key: counts.groupBy(F.col(key).alias("w")).agg(
+        *[F.count_if(F.col(k) > 0).alias(k) for k in ("toxic", "plain")], F.min("begun").alias("begun")
+    )
+    kinds = counts.agg(*[F.count_if(F.col(k) > 0).alias(k) for k in ("toxic", "plain")]).first()
+    typical = f"{(kinds['toxic'] + 1) / (kinds['toxic'] + kinds['plain'] + 2)!r}D"
+    groups = written(followers("begun").selectExpr("w AS begun", f"{gain(typical, '0D')} AS lower"), "beginnings")
+    words = written(followers("w").join(groups, "begun").selectExpr("w", f"{gain(typical, 'lower')} AS lower"), "word-gains")
     contexts = counts.groupBy("u").agg(
-        F.count("*").alias("kinds"),
-        F.sum(F.col("toxic") + F.col("plain")).alias("all"),
-        *[F.sum(F.greatest(F.col(k) - DISCOUNT, F.lit(0.0))).alias(f"{k}_seen") for k in kinds],
+        ((F.sum("toxic") + SHARED * usual) / (F.sum(F.col("toxic") + F.col("plain")) + SHARED)).alias("share")
     )
-
-    # Where a class has seen little of a context, the pair's share in both holds, bent as its last word's.
-    def share(k: str, bent: str) -> str:
-        left = f"{DISCOUNT}D * kinds"
-        return f"(greatest({k} - {DISCOUNT}D, 0D) + {left} * (toxic + plain) / all * {bent}) / ({k}_seen + {left})"
-
-    pair = (
-        listed(counts, F.col("plain"), "pair", pairs_kept)
-        .join(contexts, "u")
-        .join(written(spark.createDataFrame(last), "word-gains"), "w")
-        .selectExpr(
-            "pair",
-            f"ln(({share('toxic', 't')}) / ({share('plain', 'p')})) * toxic / (toxic + {TRUSTED})"
-            f" + gain * {TRUSTED} / (toxic + plain + {TRUSTED}) AS gain",
-        )
-        .toArrow()
+    listed = (
+        counts.join(contexts, "u")
+        .join(words, "w")
+        .selectExpr("pair AS w", "toxic + plain AS n", "lower", f"{gain('share', 'lower')} AS gain")
+        .where(F.abs(F.col("gain") - F.col("lower")) * F.col("n") >= LEAST_CHANGE)
+        .select("w", F.col("gain").alias("lower"))
     )
-    keys, gains = pair["pair"].to_numpy(), pair["gain"].to_numpy()
-    order, word = np.argsort(keys), pd.concat([word, group[~group.index.isin(word.index)]]).sort_index()
-    return Model(word.index.to_numpy(np.int64), word.to_numpy(float), keys[order], gains[order], np.zeros(3))
+
+    def table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = rows.toArrow()
+        keys, gains = found["w"].to_numpy(), found["lower"].to_numpy()
+        order = np.argsort(keys)
+        return keys[order], gains[order]
+
+    # A short word is its own beginning.
+    rest = groups.withColumnRenamed("begun", "w").join(words, "w", "left_anti")
+    return Model(*table(words.unionByName(rest)), *table(listed), np.zeros(3))
 
 
 def _found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,7 +201,7 @@ def train(
     both classes, every text gets the same score."""
     sample = written(labelled_sample(docs, labels, label_col, rows, id_col, text_col), "toxicity-sample")
     aside = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(5)) == 0
-    model = _gains(_pair_counts(sample.where(~aside)), MODEL_WORDS, MODEL_PAIRS)
+    model = _gains(_pair_counts(sample.where(~aside)))
 
     @F.arrow_udf("struct<whole: double, passage: double>")
     def measured(texts: pa.Array) -> pa.Array:

@@ -156,6 +156,46 @@ def test_rare_words_of_toxic_texts_count(spark):
     assert rare > unseen == 0
 
 
+def test_toxicity_evidence_equals_smoothed_likelihoods(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEAST_CHANGE", 0.0)
+    # Invented texts; the insults are made up for the test.
+    rng = random.Random(6)
+    words = "zorgle zorgling kaban kabel mintu sorpa tiv".split()
+    texts = [(" ".join(rng.choices(words[:5] if i % 3 == 0 else words[2:], k=12)), int(i % 3 == 0)) for i in range(60)]
+    pairs = {}
+    for text, label in texts:
+        listed = text.split()
+        for pair in set(zip(listed, listed[1:])):
+            pairs.setdefault(pair, [0, 0])[1 - label] += 1
+
+    def smoothed(seen, share, lower):
+        """Difference of the log-likelihoods, from toxic and ordinary sightings."""
+        kept = [max(n - toxicity.DISCOUNT, 0) for n in seen]
+        left = sum(seen) - sum(kept) + toxicity.SHARED
+        plain = 1 / (1 - share + share * math.exp(lower))
+        return math.log(kept[0] / share + left * plain * math.exp(lower)) - math.log(kept[1] / (1 - share) + left * plain)
+
+    def followed(of):
+        return [len({p for p, n in pairs.items() if n[k] and of(p[1])}) for k in (0, 1)]
+
+    kinds, total = followed(lambda w: True), [sum(n[k] for n in pairs.values()) for k in (0, 1)]
+    typical, usual = ((n[0] + 1) / (sum(n) + 2) for n in (kinds, total))
+    begun = lambda w: smoothed(followed(lambda v: v[:4] == w[:4]), typical, 0)
+    single = lambda w: smoothed(followed(lambda v: v == w), typical, begun(w))
+
+    def after(u, w):
+        n = [sum(c[k] for p, c in pairs.items() if p[0] == u) for k in (0, 1)]
+        share = (n[0] + toxicity.SHARED * usual) / (sum(n) + toxicity.SHARED)
+        return smoothed(pairs[u, w], share, single(w)) if (u, w) in pairs else single(w)
+
+    model = toxicity._gains(toxicity._pair_counts(spark.createDataFrame(texts, "text string, label int")))
+    tried = ["zorgle", "tiv", "zorgle kaban", "tiv zorgle", "sorpa mintu kabel", "kabe", "unseen"]
+    want = [single(w[0]) + sum(map(after, w, w[1:])) for w in (t.split() for t in tried[:5])] + [begun("kabe"), 0.0]
+    got = toxicity.evidence(model, pa.array(tried))[:, 0] * toxicity.LEAST_WORDS
+    assert np.allclose(got, want)
+    assert got[0] > 0 > got[1]  # what only ordinary texts say speaks against toxicity
+
+
 def test_classifiers_without_labels(spark):
     docs, none = frame(spark, ODD), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for module in (toxicity, quality):
